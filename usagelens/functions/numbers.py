@@ -25,9 +25,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # six leaves room for sources that send more.
 MEASURE_SCALE = 6
 
-_WIDE = DecimalType(38, 0)
-
-
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -56,22 +53,27 @@ def parse_failed(col: Column | str, integer: bool) -> Column:
 
 
 def scaled_units(col: Column | str, scale: int = MEASURE_SCALE) -> Column:
-    """A number as an exact integer count of ``10**-scale`` units (DECIMAL(38,0)).
+    """A number as an exact whole count of ``10**-scale`` units (BIGINT).
 
-    Doubles convert through their shortest decimal representation, so a value
-    delivered as ``9.015`` becomes exactly 9015000 at scale 6.
+    Exact for values with at most ``scale`` decimals and magnitude below about
+    1e9: the product's float error is far below half a unit, so flooring after
+    adding one half recovers the delivered decimal (``9.015`` gives 9015000 at
+    scale 6). Long arithmetic keeps the aggregation in whole-stage codegen.
     """
-    return (_c(col).cast(DecimalType(38, scale)) * F.lit(10**scale)).cast(_WIDE)
+    return F.floor(_c(col) * F.lit(float(10**scale)) + F.lit(0.5))
+
+
+def _exact_quotient(num: Column, den: Column) -> Column:
+    """floor(num / den) for non-negative longs, without float rounding errors."""
+    return F.round((num - F.pmod(num, den)) / den).cast(LongType())
 
 
 def _round_half_away(total: Column, count: Column, scale: int, digits: int) -> Column:
     """round(total / count, digits) half away from zero, for ``total`` in 10**-scale units."""
     q = 10 ** (scale - digits)
-    n = count.cast(_WIDE)
-    num = F.abs(total) * F.lit(2) + n * F.lit(q)
-    den = n * F.lit(2 * q)
-    whole = ((num - F.pmod(num, den)) / den).cast(LongType())
-    value = (F.signum(total) * whole.cast(DoubleType())) / F.lit(float(10**digits))
+    num = F.abs(total) * F.lit(2) + count * F.lit(q)
+    den = count * F.lit(2 * q)
+    value = (F.signum(total) * _exact_quotient(num, den).cast(DoubleType())) / F.lit(float(10**digits))
     return F.when(count > 0, value)
 
 
@@ -79,6 +81,8 @@ def rounded_mean(col: Column | str, digits: int, scale: int = MEASURE_SCALE) ->
     """Aggregate: unweighted mean of the non-null values, rounded half away from zero.
 
     Exact for inputs with at most ``scale`` decimals; null when no value exists.
+    The sum runs over whole units as BIGINT (overflow raises under ANSI mode
+    rather than returning a wrong figure).
     """
     if digits > scale:
         raise ValueError("digits must not exceed scale")
@@ -99,7 +103,11 @@ def round_exact(col: Column | str, digits: int) -> Column:
 
 
 def mean_of(col: Column | str, scale: int = MEASURE_SCALE) -> Column:
-    """Aggregate: the unrounded mean of exact decimal values, as a double."""
+    """Aggregate: the unrounded mean of exact decimal values, as a double.
+
+    Equal means give equal doubles: the whole-unit sum and the count are exact,
+    and each division is correctly rounded.
+    """
     c = _c(col)
     total = F.sum(scaled_units(c, scale))
     n = F.count(c)

@@ -8,13 +8,16 @@ report as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .layers import UsageLayers
-from .plans import kpis
+from .layers import UsageLayers, stored_gold
+from .operators.bronze import loaded_rows, to_bronze
+from .plans import analytics, audits, checks, kpis
+from .sources.tables import DeliveredTables
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return UsageLayers.load(spark, data_dir).gold()
+    return stored_gold(spark, data_dir)
 
 
 def ingest_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +95,8 @@ def execution_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filtered_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = UsageLayers.load(spark, data_dir, with_filters=True)
-    return kpis.filtered_usage_summary(layers.gold(), layers.tables.saved_filters)
+    filters = DeliveredTables.load(spark, data_dir, with_filters=True).saved_filters
+    return kpis.filtered_usage_summary(_gold(spark, data_dir), filters)
 
 
 def gold_for_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +113,158 @@ def top_users_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.monthly_trend_by_lab(_gold(spark, data_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+LINEAGE = ["file_id", "sheet", "delivered_at"]
+
+
+def rows_by_batch_and_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.rows_by_batch_and_lab(UsageLayers.load(spark, data_dir).bronze())
+
+
+def rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.rows_by_batch(UsageLayers.load(spark, data_dir).bronze())
+
+
+def month_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.month_values(UsageLayers.load(spark, data_dir).silver())
+
+
+def domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.domain_values(UsageLayers.load(spark, data_dir).silver())
+
+
+def account_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.account_sample(UsageLayers.load(spark, data_dir).silver())
+
+
+def account_rows_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.account_rows_by_lab(UsageLayers.load(spark, data_dir).silver())
+
+
+def rows_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.rows_by_lab(UsageLayers.load(spark, data_dir).silver())
+
+
+def account_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.account_rows(UsageLayers.load(spark, data_dir).silver())
+
+
+def distinct_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.distinct_sample(UsageLayers.load(spark, data_dir).silver())
+
+
+def layer_profile_unstored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the three layers as computed (before storing)."""
+    layers = UsageLayers.load(spark, data_dir)
+    return audits.layer_profile({"bronze": layers.bronze(), "silver": layers.silver(), "gold": layers.gold()})
+
+
+def month_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = UsageLayers.load(spark, data_dir).tables
+    rows = loaded_rows(tables).withColumn("Month_Raw", F.col("Month"))
+    return audits.month_mapping(to_bronze(rows, keep=["Month_Raw"]))
+
+
+def account_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.account_mapping(UsageLayers.load(spark, data_dir).bronze())
+
+
+# ---------------------------------------------------------------- checks
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = UsageLayers.load(spark, data_dir)
+    return checks.reconcile_layers(layers.bronze(), layers.silver(), _gold(spark, data_dir))
+
+
+def report_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.report_total_check(UsageLayers.load(spark, data_dir).bronze(keep=LINEAGE))
+
+
+def duration_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duration_component_check(UsageLayers.load(spark, data_dir).silver())
+
+
+def report_name_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.report_name_paths(UsageLayers.load(spark, data_dir).silver())
+
+
+def accounts_multi_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.accounts_multi_domain(UsageLayers.load(spark, data_dir).silver())
+
+
+def lab_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.lab_label_mismatch(UsageLayers.load(spark, data_dir).bronze())
+
+
+def batch_month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.batch_month_mismatch(UsageLayers.load(spark, data_dir).silver(keep=["_source_month"]))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = UsageLayers.load(spark, data_dir).tables
+    return checks.duplicate_deliveries(loaded_rows(tables))
+
+
+def header_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.header_column_check(DeliveredTables.load(spark, data_dir).extract_files)
+
+
+def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.cast_failures(DeliveredTables.load(spark, data_dir).usage_extract)
+
+
+def lab_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.lab_month_completeness(UsageLayers.load(spark, data_dir).silver(keep=["file_id", "delivered_at"]))
+
+
+def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = DeliveredTables.load(spark, data_dir)
+    return checks.file_load_report(t.extract_files, t.batches, t.usage_extract)
+
+
+def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.detect_file_formats(DeliveredTables.load(spark, data_dir).extract_files)
+
+
+def lab_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = DeliveredTables.load(spark, data_dir)
+    return checks.file_labs(t.extract_files, t.usage_extract)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def new_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.new_users_by_month(_gold(spark, data_dir))
+
+
+def dormant_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.dormant_reports(_gold(spark, data_dir))
+
+
+def approx_active_users_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_active_users_by_lab(_gold(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_duration_quantiles(UsageLayers.load(spark, data_dir).silver())
+
+
+def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_top_users(_gold(spark, data_dir))
+
+
+def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duration_anomalies(_gold(spark, data_dir))
+
+
+def execution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.execution_forecast(_gold(spark, data_dir))
+
+
+def report_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.report_usage_clusters(_gold(spark, data_dir))

@@ -35,3 +35,28 @@ class UsageLayers:
     def gold(self) -> DataFrame:
         """Summary rows, one per lab, month, report path and account."""
         return summarize(self.silver())
+
+
+# Layers already materialised in this application, keyed by (application, folder, layer).
+_MATERIALISED: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def materialised(spark: SparkSession, data_dir: str, layer: str, build) -> DataFrame:
+    """A layer computed once per application and data folder, then reused by every report.
+
+    The layer is written with a reliable ``checkpoint()`` into the folder the
+    session names in ``spark.checkpoint.dir``, which cuts its lineage: reports
+    reading it survive lost executors without recomputing the layer from the
+    delivered files. Without a checkpoint folder the layer stays lazy.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        return build()
+    key = (spark.sparkContext.applicationId, data_dir, layer)
+    if key not in _MATERIALISED:
+        _MATERIALISED[key] = build().checkpoint(eager=True)
+    return _MATERIALISED[key]
+
+
+def stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary layer of ``data_dir``, materialised once per application."""
+    return materialised(spark, data_dir, "gold", lambda: UsageLayers.load(spark, data_dir).gold())
