@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .layers import UsageLayers, stored_gold
-from .operators.bronze import loaded_rows, to_bronze
-from .plans import analytics, audits, checks, kpis
+from .operators.bronze import loaded_rows, tables_source, to_bronze
+from .plans import analytics, audits, checks, kpis, storage
 from .sources.tables import DeliveredTables
+from .workspace import workspace
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +269,31 @@ def execution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.report_usage_clusters(_gold(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored layers
+
+
+def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store all three layers in the shared folder; return the stored summary."""
+    source = tables_source(DeliveredTables.load(spark, data_dir))
+    gold, _ = storage.refresh_layers(spark, source, workspace(spark, data_dir, "layers"))
+    return gold
+
+
+def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of each stored layer, counted while writing and read back."""
+    source = tables_source(DeliveredTables.load(spark, data_dir))
+    _, profile = storage.refresh_layers(spark, source, workspace(spark, data_dir, "profiled", fresh=True))
+    return profile.select("layer", "row_count", "column_count")
+
+
+def merge_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows of the most recently delivered file per lab and month."""
+    layers = UsageLayers.load(spark, data_dir)
+    return storage.merge_redeliveries(layers.silver(keep=["file_id", "delivered_at"]))
+
+
+def export_lab_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the summary as CSV per lab into the shared folder; return rows written per lab."""
+    return storage.export_lab_csv(_gold(spark, data_dir), workspace(spark, data_dir, "export", fresh=True))

@@ -90,3 +90,27 @@ def bronze_from_tables(
     """Bronze rows built from the delivered tables (no file I/O)."""
     out = to_bronze(loaded_rows(tables, batch_names), keep)
     return out if keep else out.select(*BRONZE_COLUMNS)
+
+
+LINEAGE_COLUMNS = ["file_id", "sheet", "delivered_at"]
+
+
+def tables_source(tables: DeliveredTables, delivered_until=None, delivered_after=None):
+    """A raw-row source over the delivered tables, optionally limited by delivery time.
+
+    Returns a function of batch names (None for all batches) giving Bronze rows
+    with ``file_id``, ``sheet`` and ``delivered_at`` lineage. ``delivered_until``
+    keeps files delivered at or before that time, ``delivered_after`` those
+    delivered strictly after it; both are timestamps or timestamp columns.
+    """
+    files = tables.extract_files
+    if delivered_until is not None:
+        files = files.where(F.col("delivered_at") <= F.lit(delivered_until))
+    if delivered_after is not None:
+        files = files.where(F.col("delivered_at") > F.lit(delivered_after))
+    scoped = DeliveredTables(tables.usage_extract, files, tables.batches, tables.saved_filters)
+
+    def source(batch_names: list[str] | None = None) -> DataFrame:
+        return bronze_from_tables(scoped, batch_names, keep=LINEAGE_COLUMNS)
+
+    return source
