@@ -264,7 +264,7 @@ def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def execution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.execution_forecast(_gold(spark, data_dir))
+    return analytics.execution_forecast(UsageLayers.load(spark, data_dir).silver(keep=["delivered_at"]))
 
 
 def report_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ STATUS_LOADED = "loaded"
 
 
 def enabled_batches(batches: DataFrame) -> DataFrame:
-    """Configured batch folders that loads read."""
-    return batches.where(F.col("enabled")).select("batch").distinct()
+    """Configured batch folders that loads read (batch names are unique in the configuration)."""
+    return batches.where(F.col("enabled")).select("batch")
 
 
 def file_manifest(files: DataFrame, batches: DataFrame) -> DataFrame:
