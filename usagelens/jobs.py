@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .layers import UsageLayers, stored_gold
+from .layers import UsageLayers, stored_gold, stored_silver
 from .operators.bronze import loaded_rows, tables_source, to_bronze
 from .plans import analytics, audits, checks, kpis, storage
 from .sources.tables import DeliveredTables
@@ -27,7 +27,7 @@ def ingest_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return UsageLayers.load(spark, data_dir).silver()
+    return stored_silver(spark, data_dir)
 
 
 def summarize_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,37 +130,39 @@ def rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.month_values(UsageLayers.load(spark, data_dir).silver())
+    return audits.month_values(stored_silver(spark, data_dir))
 
 
 def domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.domain_values(UsageLayers.load(spark, data_dir).silver())
+    return audits.domain_values(stored_silver(spark, data_dir))
 
 
 def account_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.account_sample(UsageLayers.load(spark, data_dir).silver())
+    return audits.account_sample(stored_silver(spark, data_dir))
 
 
 def account_rows_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.account_rows_by_lab(UsageLayers.load(spark, data_dir).silver())
+    return audits.account_rows_by_lab(stored_silver(spark, data_dir))
 
 
 def rows_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.rows_by_lab(UsageLayers.load(spark, data_dir).silver())
+    return audits.rows_by_lab(stored_silver(spark, data_dir))
 
 
 def account_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.account_rows(UsageLayers.load(spark, data_dir).silver())
+    return audits.account_rows(stored_silver(spark, data_dir))
 
 
 def distinct_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.distinct_sample(UsageLayers.load(spark, data_dir).silver())
+    return audits.distinct_sample(stored_silver(spark, data_dir))
 
 
 def layer_profile_unstored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the three layers as computed (before storing)."""
     layers = UsageLayers.load(spark, data_dir)
-    return audits.layer_profile({"bronze": layers.bronze(), "silver": layers.silver(), "gold": layers.gold()})
+    return audits.layer_profile(
+        {"bronze": layers.bronze(), "silver": stored_silver(spark, data_dir), "gold": _gold(spark, data_dir)}
+    )
 
 
 def month_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def account_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = UsageLayers.load(spark, data_dir)
-    return checks.reconcile_layers(layers.bronze(), layers.silver(), _gold(spark, data_dir))
+    return checks.reconcile_layers(layers.bronze(), stored_silver(spark, data_dir), _gold(spark, data_dir))
 
 
 def report_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,15 +188,15 @@ def report_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.duration_component_check(UsageLayers.load(spark, data_dir).silver())
+    return checks.duration_component_check(stored_silver(spark, data_dir))
 
 
 def report_name_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.report_name_paths(UsageLayers.load(spark, data_dir).silver())
+    return checks.report_name_paths(stored_silver(spark, data_dir))
 
 
 def accounts_multi_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.accounts_multi_domain(UsageLayers.load(spark, data_dir).silver())
+    return checks.accounts_multi_domain(stored_silver(spark, data_dir))
 
 
 def lab_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +204,7 @@ def lab_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.batch_month_mismatch(UsageLayers.load(spark, data_dir).silver(keep=["_source_month"]))
+    return checks.batch_month_mismatch(stored_silver(spark, data_dir, keep=["_source_month"]))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +221,7 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.lab_month_completeness(UsageLayers.load(spark, data_dir).silver(keep=["file_id", "delivered_at"]))
+    return checks.lab_month_completeness(stored_silver(spark, data_dir, keep=["file_id", "delivered_at"]))
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +254,7 @@ def approx_active_users_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_duration_quantiles(UsageLayers.load(spark, data_dir).silver())
+    return analytics.approx_duration_quantiles(stored_silver(spark, data_dir))
 
 
 def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +266,7 @@ def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def execution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.execution_forecast(UsageLayers.load(spark, data_dir).silver(keep=["delivered_at"]))
+    return analytics.execution_forecast(stored_silver(spark, data_dir, keep=["delivered_at"]))
 
 
 def report_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +292,7 @@ def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows of the most recently delivered file per lab and month."""
-    layers = UsageLayers.load(spark, data_dir)
-    return storage.merge_redeliveries(layers.silver(keep=["file_id", "delivered_at"]))
+    return storage.merge_redeliveries(stored_silver(spark, data_dir, keep=["file_id", "delivered_at"]))
 
 
 def export_lab_csv(spark: SparkSession, data_dir: str) -> DataFrame:

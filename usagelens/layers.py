@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators.bronze import bronze_from_tables
 from .operators.gold import summarize
 from .operators.silver import clean
+from .schema import SILVER_COLUMNS
 from .sources.tables import DeliveredTables
 
 
@@ -57,6 +58,16 @@ def materialised(spark: SparkSession, data_dir: str, layer: str, build) -> DataF
     return _MATERIALISED[key]
 
 
+# Lineage carried by the materialised clean layer so that every report can use it.
+SILVER_LINEAGE = ["file_id", "sheet", "delivered_at", "_source_month"]
+
+
+def stored_silver(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """The clean layer of ``data_dir`` (19 columns plus ``keep`` lineage), materialised once per application."""
+    full = materialised(spark, data_dir, "silver", lambda: UsageLayers.load(spark, data_dir).silver(keep=SILVER_LINEAGE))
+    return full.select(*SILVER_COLUMNS, *(keep or []))
+
+
 def stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary layer of ``data_dir``, materialised once per application."""
-    return materialised(spark, data_dir, "gold", lambda: UsageLayers.load(spark, data_dir).gold())
+    """The summary layer of ``data_dir``, materialised once per application from the clean layer."""
+    return materialised(spark, data_dir, "gold", lambda: summarize(stored_silver(spark, data_dir)))

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import small_side
-
 
 def asc(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -46,7 +44,7 @@ def top_n_per_group(df: DataFrame, group: list[str], measure: str, n: int, rank_
 def keep_ranked(detail: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
     """Attach each ranked key's rank to its detail rows (inner join on ``key``).
 
-    The ranked side holds only rows that passed a rank cut-off; it is broadcast
-    after a row-count check.
+    The ranked side holds only rows that passed a rank cut-off; adaptive
+    execution broadcasts it once its measured size is known.
     """
-    return detail.join(small_side(ranked), key, "inner")
+    return detail.join(ranked, key, "inner")

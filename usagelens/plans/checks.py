@@ -23,9 +23,9 @@ from ..functions.files import (
 )
 from ..functions.months import batch_month_number, is_valid_month
 from ..functions.numbers import parse_failed
-from ..operators.joins import small_side
+from ..operators.joins import single_row, small_side
 from ..operators.ranking import asc
-from ..schema import DURATION_COLUMNS, EXTRACT_COLUMNS, INTEGER_COLUMNS, NOTES_COLUMN, NUMERIC_COLUMNS
+from ..schema import EXTRACT_COLUMNS, INTEGER_COLUMNS, NOTES_COLUMN, NUMERIC_COLUMNS
 from ..sources.manifest import (
     STATUS_LOADED,
     STATUS_MISSING_FOLDER,
@@ -324,7 +324,7 @@ def lab_month_completeness(rows: DataFrame) -> DataFrame:
     months = valid.select("Month").distinct().agg(F.sort_array(F.collect_list("Month")).alias("_months"))
     labs = rows.where(F.col("Entity").isNotNull()).select("Entity").distinct()
     month_list = months.withColumn("_one", F.lit(1))
-    grid = labs.withColumn("_one", F.lit(1)).join(small_side(month_list), "_one").select(
+    grid = labs.withColumn("_one", F.lit(1)).join(single_row(month_list), "_one").select(
         "Entity", F.explode("_months").alias("Month")
     )
     next_month_start = F.unix_date(F.add_months(F.to_date(F.concat("Month", F.lit("-01"))), 1)).cast("bigint") * 86400

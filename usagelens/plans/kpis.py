@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.months import is_valid_month
 from ..functions.numbers import mean_of, round_exact, rounded_mean
 from ..operators.filters import apply_filters, for_month, humans_only, named_reports
-from ..operators.joins import small_side
+from ..operators.joins import single_row
 from ..operators.ranking import asc, desc, keep_ranked, rank_by, top_k, top_n_per_group
 
 DEFAULT_TOP_N = 10
@@ -357,7 +357,7 @@ def filtered_usage_summary(gold: DataFrame, filters: DataFrame) -> DataFrame:
     ).where(F.coalesce(F.size("reports"), F.lit(0)) <= 0).where(F.coalesce(F.size("users"), F.lit(0)) <= 0)
     overall = usage_summary(gold).withColumn("_one", F.lit(1))
     unrestricted = no_restriction.select("filter_id", F.lit(1).alias("_one")).join(
-        small_side(overall), "_one"
+        single_row(overall), "_one"
     ).drop("_one")
     by_filter = restricted.unionByName(unrestricted)
     out = filters.select("filter_id").join(by_filter, "filter_id", "left")
