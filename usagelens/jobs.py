@@ -298,3 +298,7 @@ def merge_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_lab_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the summary as CSV per lab into the shared folder; return rows written per lab."""
     return storage.export_lab_csv(_gold(spark, data_dir), workspace(spark, data_dir, "export", fresh=True))
+
+
+def lab_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.lab_delivery_gaps(_gold(spark, data_dir))
