@@ -169,3 +169,21 @@ def test_scan_prunes_columns(spark, data_root):
     plan = kpis.account_split(layers.gold())._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "usage_extract" in line][0]
     assert "Notes" not in scan, "unused delivered columns are not read"
+
+
+def test_dataset_views_answer_sql(spark):
+    rows = [("L1", "2026-03", "R", "ann", False, 3, 1.0), ("L2", "2026-03", "R", "bob", False, 4, 1.0)]
+    names = kpis.register_dataset_views(gold_rows(spark, rows), prefix="t_")
+    assert "t_executions_by_lab" in names
+    got = spark.sql("SELECT Entity, Total_Executions FROM t_executions_by_lab ORDER BY Entity").collect()
+    assert [tuple(r) for r in got] == [("L1", 3), ("L2", 4)]
+
+
+def test_union_by_name_keeps_duplicates_and_fills_gaps(spark):
+    from usagelens.operators.filters import union_by_name
+
+    a = spark.createDataFrame([("x", 1)], "k string, v int")
+    b = spark.createDataFrame([(2, "x"), (2, "x")], "v int, k string")
+    c = spark.createDataFrame([("y",)], "k string")
+    got = sorted((r["k"], r["v"]) for r in union_by_name([a, b, c]).collect())
+    assert got == [("x", 1), ("x", 2), ("x", 2), ("y", None)]

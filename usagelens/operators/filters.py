@@ -51,3 +51,18 @@ def apply_filters(
             continue
         df = df.where(F.col(col).isin(sel)) if sel else df.where(F.lit(False))
     return df
+
+
+def union_by_name(dfs: list[DataFrame]) -> DataFrame:
+    """N-way union matching columns by name; absent columns become null and duplicates stay."""
+    if not dfs:
+        raise ValueError("nothing to union")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` rows, for a quick look (no order is implied)."""
+    return df.limit(n)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.months import is_valid_month
 from ..functions.numbers import mean_of, round_exact, rounded_mean
-from ..operators.filters import apply_filters, for_month, humans_only, named_reports
+from ..operators.filters import apply_filters, for_month, humans_only, named_reports, union_by_name
 from ..operators.joins import single_row
 from ..operators.ranking import asc, desc, keep_ranked, rank_by, top_k, top_n_per_group
 
@@ -335,10 +335,7 @@ def _filter_matches(gold: DataFrame, filters: DataFrame) -> DataFrame:
             other_ok("labs", "Entity") & other_ok("reports", "ReportName") & other_ok("users", "UserName_Clean")
         )
         parts.append(joined.select("filter_id", "Entity", "ReportName", "UserName_Clean", "IsSystemAccount", "Total_Executions"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_by_name(parts)
 
 
 def filtered_usage_summary(gold: DataFrame, filters: DataFrame) -> DataFrame:
@@ -368,3 +365,37 @@ def filtered_usage_summary(gold: DataFrame, filters: DataFrame) -> DataFrame:
         F.coalesce("Total_Active_Users", F.lit(0)).cast("bigint").alias("Total_Active_Users"),
         F.coalesce("Total_Labs", F.lit(0)).cast("bigint").alias("Total_Labs"),
     ).orderBy("filter_id")
+
+
+# Dashboard datasets over the summary layer, by view name.
+DATASETS = {
+    "usage_summary": usage_summary,
+    "executions_by_lab": executions_by_lab,
+    "top_reports": top_reports,
+    "top_users": top_users,
+    "slowest_reports": slowest_reports,
+    "heaviest_reports": heaviest_reports,
+    "account_split_by_lab": account_split_by_lab,
+    "heaviest_reports_detail": heaviest_reports_detail,
+    "account_split": account_split,
+    "reports_by_lab": reports_by_lab,
+    "top_users_by_lab": top_users_by_lab,
+    "slowest_reports_by_lab": slowest_reports_by_lab,
+    "heaviest_reports_by_lab": heaviest_reports_by_lab,
+    "duration_breakdown": duration_breakdown,
+    "execution_detail": execution_detail,
+}
+
+
+def register_dataset_views(gold: DataFrame, prefix: str = "") -> list[str]:
+    """Register the summary layer and every dashboard dataset as temporary views for SQL users.
+
+    Returns the view names. The views are lazy: each query against a view runs
+    the dataset's plan over ``gold``.
+    """
+    names = [f"{prefix}gold"]
+    gold.createOrReplaceTempView(names[0])
+    for name, build in DATASETS.items():
+        build(gold).createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names
