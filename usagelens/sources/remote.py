@@ -17,16 +17,26 @@ def ship_package_with_tasks(module_name: str = __name__.split(".")[0]) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def open_input(path: str):
-    """Open a file named by a Spark listing path (``file:/...``, ``hdfs://...``) for reading."""
+def _resolve(path: str):
     from pyarrow import fs as pafs
 
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
-        return pafs.LocalFileSystem().open_input_stream(path)
+        return pafs.LocalFileSystem(), path
     if "://" in path:
-        filesystem, inner = pafs.FileSystem.from_uri(path)
-        return filesystem.open_input_stream(inner)
-    return pafs.LocalFileSystem().open_input_stream(path)
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def open_input(path: str):
+    """Open a file named by a Spark listing path (``file:/...``, ``hdfs://...``) for sequential reading."""
+    filesystem, inner = _resolve(path)
+    return filesystem.open_input_stream(inner)
+
+
+def open_random_access(path: str):
+    """Open a file for random access (seekable), so zip readers fetch only the parts they need."""
+    filesystem, inner = _resolve(path)
+    return filesystem.open_input_file(inner)
