@@ -187,3 +187,19 @@ def test_union_by_name_keeps_duplicates_and_fills_gaps(spark):
     c = spark.createDataFrame([("y",)], "k string")
     got = sorted((r["k"], r["v"]) for r in union_by_name([a, b, c]).collect())
     assert got == [("x", 1), ("x", 2), ("x", 2), ("y", None)]
+
+
+def test_distinct_sample_with_crowding_copies(spark):
+    from usagelens.plans.audits import distinct_sample
+    from usagelens.schema import SILVER_SCHEMA
+
+    def s(entity, month, n):
+        return (entity, month, "R", "/p", "u", "u", "D", False, n) + (None,) * 10
+
+    rows = [s("A", "2026-01", 1)] * 150 + [s("A", None, 1)] * 120 + [s(f"L{i:02d}", "2026-01", i) for i in range(40)]
+    rows += [s(None, "2026-01", 1)] * 5 + [s("A", "2026-01", None)] * 3
+    df = spark.createDataFrame(rows, SILVER_SCHEMA).repartition(4)
+    got = [tuple(r) for r in distinct_sample(df, n=25, fetch_factor=2).collect()]
+    order = [df[c].asc_nulls_last() for c in df.columns]
+    expected = [tuple(r) for r in df.distinct().orderBy(*order).limit(25).collect()]
+    assert got == expected
