@@ -1,12 +1,12 @@
 """Join helpers that keep broadcasts behind a proven size bound.
 
-Three cases occur. A side read from a small delivered table (the file
+Two cases occur. A side read from a small delivered table (the file
 manifest, the batch configuration) is counted first and broadcast only below a
-row limit (``small_side``). A global aggregate has exactly one row and is
-broadcast as is (``single_row``). Any other derived side is joined plainly:
-adaptive query execution measures it after its shuffle and switches to a
-broadcast join only when the measured size is below its threshold, so no
-derived side is computed twice just to be counted.
+row limit (``small_side``). Any other derived side is joined plainly: adaptive
+query execution measures it after its shuffle and switches to a broadcast join
+only when the measured size is below its threshold, so no derived side is
+computed twice just to be counted. Single figures (a global total, the list
+of months) enter as scalar subqueries rather than joins.
 """
 
 from __future__ import annotations
@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def single_row(df: DataFrame) -> DataFrame:
-    """Mark a global aggregate (exactly one row by construction) for broadcast."""
-    return F.broadcast(df)
-
-
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
 

@@ -23,7 +23,7 @@ from ..functions.files import (
 )
 from ..functions.months import batch_month_number, is_valid_month
 from ..functions.numbers import parse_failed
-from ..operators.joins import single_row, small_side
+from ..operators.joins import small_side
 from ..operators.ranking import asc
 from ..schema import EXTRACT_COLUMNS, INTEGER_COLUMNS, NOTES_COLUMN, NUMERIC_COLUMNS
 from ..sources.manifest import (
@@ -321,12 +321,11 @@ def lab_month_completeness(rows: DataFrame) -> DataFrame:
         F.min("delivered_at").alias("first_delivered_at"),
         F.max("delivered_at").alias("last_delivered_at"),
     )
-    months = valid.select("Month").distinct().agg(F.sort_array(F.collect_list("Month")).alias("_months"))
+    # The calendar-bounded list of valid months arrives as one scalar subquery
+    # and is exploded onto the distinct labs, so the grid needs no join.
+    months = valid.select("Month").distinct().agg(F.sort_array(F.collect_list("Month"))).scalar()
     labs = rows.where(F.col("Entity").isNotNull()).select("Entity").distinct()
-    month_list = months.withColumn("_one", F.lit(1))
-    grid = labs.withColumn("_one", F.lit(1)).join(single_row(month_list), "_one").select(
-        "Entity", F.explode("_months").alias("Month")
-    )
+    grid = labs.select("Entity", F.explode(months).alias("Month"))
     next_month_start = F.unix_date(F.add_months(F.to_date(F.concat("Month", F.lit("-01"))), 1)).cast("bigint") * 86400
     delivered = F.unix_seconds("first_delivered_at")
     days_late = F.floor((delivered - next_month_start) / F.lit(86400)).cast("bigint")

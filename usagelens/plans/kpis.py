@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.months import is_valid_month
 from ..functions.numbers import mean_of, round_exact, rounded_mean
 from ..operators.filters import apply_filters, for_month, humans_only, named_reports, union_by_name
-from ..operators.joins import single_row
 from ..operators.ranking import asc, desc, keep_ranked, rank_by, top_k, top_n_per_group
 
 DEFAULT_TOP_N = 10
@@ -352,10 +351,11 @@ def filtered_usage_summary(gold: DataFrame, filters: DataFrame) -> DataFrame:
     no_restriction = filters.where(
         F.coalesce(F.size("labs"), F.lit(0)) <= 0
     ).where(F.coalesce(F.size("reports"), F.lit(0)) <= 0).where(F.coalesce(F.size("users"), F.lit(0)) <= 0)
-    overall = usage_summary(gold).withColumn("_one", F.lit(1))
-    unrestricted = no_restriction.select("filter_id", F.lit(1).alias("_one")).join(
-        single_row(overall), "_one"
-    ).drop("_one")
+    # Filters without any selection see the whole layer: one scalar subquery
+    # (a struct of the headline figures) fills them in, with no join at all.
+    overall = usage_summary(gold)
+    figures_all = overall.select(F.struct(*overall.columns).alias("s")).scalar()
+    unrestricted = no_restriction.select("filter_id", *[figures_all[c].alias(c) for c in overall.columns])
     by_filter = restricted.unionByName(unrestricted)
     out = filters.select("filter_id").join(by_filter, "filter_id", "left")
     return out.select(
