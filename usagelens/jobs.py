@@ -284,9 +284,13 @@ def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of each stored layer, counted while writing and read back."""
+    """Row and column counts of each stored layer, read back from the stored tables.
+
+    Uses the same stored layers as ``refresh_layers``: a first run stores them
+    (counting rows while writing), later runs on unchanged input reuse them.
+    """
     source = tables_source(DeliveredTables.load(spark, data_dir))
-    _, profile = storage.refresh_layers(spark, source, workspace(spark, data_dir, "profiled", fresh=True))
+    _, profile = storage.refresh_layers(spark, source, workspace(spark, data_dir, "layers"))
     return profile.select("layer", "row_count", "column_count")
 
 
