@@ -306,3 +306,7 @@ def export_lab_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.lab_delivery_gaps(_gold(spark, data_dir))
+
+
+def report_path_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.report_path_moves(_gold(spark, data_dir))
