@@ -3,6 +3,8 @@
 All lab, report and account names below are made up for the tests.
 """
 
+from pyspark.sql import functions as F
+
 from usagelens.plans import analytics, checks, kpis
 from usagelens.schema import GOLD_SCHEMA
 
@@ -203,3 +205,63 @@ def test_distinct_sample_with_crowding_copies(spark):
     order = [df[c].asc_nulls_last() for c in df.columns]
     expected = [tuple(r) for r in df.distinct().orderBy(*order).limit(25).collect()]
     assert got == expected
+
+
+# Made-up file manifest rows: a padded header with a byte-order mark, a wrapped tab header,
+# a reordered header without P95, a lock file, a damaged file and an unconfigured folder.
+FULL = ("Entity,Month,ItemPath,ReportName,UserName,UserExecCount,NbExecutions,Avg_TotalDuration_Sec,"
+        "Max_TotalDuration_Sec,P95_TotalDuration_Sec,Avg_DataRetrieval_Sec,Avg_Processing_Sec,"
+        "Avg_Rendering_Sec,Avg_RowCount,Avg_ByteCount")
+
+
+def manifest_rows(spark):
+    import datetime
+
+    t = datetime.datetime(2026, 1, 5)
+    files = [
+        (1, "June", "Stats-A.csv", "\ufeff" + FULL.replace("Month", " Month ") + ",Notes", bytearray(b"\xef\xbb\xbfE"), t),
+        (2, "June", "Stats-B.csv", '"' + FULL.replace(",", "\t") + '"', bytearray(b'"Ent'), t),
+        (3, "July", "Stats-C.xlsx", FULL.replace("Month,", "").replace("P95_TotalDuration_Sec,", "") + ",Month", bytearray(b"PK\x03\x04"), t),
+        (4, "July", "~$Stats-C.xlsx", None, bytearray(b"\x00\x00\x00\x00"), t),
+        (5, "July", "broken.csv", None, bytearray(b"4\x86O\x16"), t),
+        (6, "Misc", "Stats-D.csv", FULL, bytearray(b"Enti"), t),
+        (7, "June", "notes.txt", "free text", bytearray(b"free"), t),
+    ]
+    fschema = "file_id bigint, batch string, file_name string, header string, magic binary, delivered_at timestamp"
+    batches = spark.createDataFrame([("June", True, t), ("July", True, t), ("August", True, t), ("Old", False, t)],
+                                    "batch string, enabled boolean, added_at timestamp")
+    usage = spark.createDataFrame(
+        [(1, None, "A", " 12 "), (1, None, "A", "1,204"), (3, "C", "C", "7"), (6, None, "D", "1")],
+        "file_id bigint, sheet string, Entity string, UserExecCount string",
+    )
+    from usagelens.schema import EXTRACT_COLUMNS
+
+    for c in EXTRACT_COLUMNS + ["Notes"]:
+        if c not in usage.columns:
+            usage = usage.withColumn(c, F.lit(None).cast("string"))
+    return spark.createDataFrame(files, fschema), batches, usage
+
+
+def test_header_check_and_formats(spark):
+    files, _, _ = manifest_rows(spark)
+    got = {r["file_id"]: (r["missing"], r["extra"], r["reordered"]) for r in checks.header_column_check(files).collect()}
+    assert got[1] == ([], ["Notes"], False)
+    assert got[2] == ([], [], False)
+    assert got[3] == (["P95_TotalDuration_Sec"], [], True)
+    assert set(got) == {1, 2, 3, 6, 7}
+    fmt = {r["file_id"]: (r["format"], r["name_mismatch"]) for r in checks.detect_file_formats(files).collect()}
+    assert fmt == {1: ("csv", False), 2: ("wrapped_tsv", False), 3: ("workbook", False),
+                   4: ("unreadable", False), 5: ("unreadable", False), 6: ("csv", False), 7: ("csv", True)}
+
+
+def test_file_load_report_statuses(spark):
+    files, batches, usage = manifest_rows(spark)
+    got = {(r["batch"], r["file_id"]): (r["status"], r["rows"], r["n_columns"], r["cast_failures"])
+           for r in checks.file_load_report(files, batches, usage).collect()}
+    assert got[("June", 1)] == ("loaded", 2, 16, 1)
+    assert got[("July", 3)] == ("loaded", 1, 14, 0)
+    assert got[("July", 4)] == ("unreadable", None, None, None), "a lock file keeps the workbook extension"
+    assert got[("July", 5)] == ("unreadable", None, None, None)
+    assert got[("Misc", 6)] == ("not_configured", None, None, None)
+    assert got[("June", 7)] == ("skipped_name", None, None, None)
+    assert got[("August", None)] == ("missing_folder", None, None, None)
