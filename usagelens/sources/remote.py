@@ -17,7 +17,8 @@ def ship_package_with_tasks(module_name: str = __name__.split(".")[0]) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def _resolve(path: str):
+def resolve(path: str):
+    """The Arrow filesystem that reaches ``path``, and the path inside it."""
     from pyarrow import fs as pafs
 
     if path.startswith("file:"):
@@ -32,11 +33,11 @@ def _resolve(path: str):
 
 def open_input(path: str):
     """Open a file named by a Spark listing path (``file:/...``, ``hdfs://...``) for sequential reading."""
-    filesystem, inner = _resolve(path)
+    filesystem, inner = resolve(path)
     return filesystem.open_input_stream(inner)
 
 
 def open_random_access(path: str):
     """Open a file for random access (seekable), so zip readers fetch only the parts they need."""
-    filesystem, inner = _resolve(path)
+    filesystem, inner = resolve(path)
     return filesystem.open_input_file(inner)
