@@ -5,9 +5,10 @@ few symbols have a chunk with at most ``errors`` differences, so every chunk is
 indexed once for each choice of symbols to leave out, and similar documents meet
 under some key. Candidates are then confirmed on their full shingle sets.
 
-Documents with equal sets are one node. Under each key, nodes are compared with
-the key's smallest node first; only nodes that this leaves in different groups
-are compared with each other, so a large group of copies never forms its pairs.
+Documents with equal sets are one node. Under each key, nodes are first compared
+with the one that shares most keys with others, usually the original of a group
+of copies. Only nodes that this leaves in different groups are compared with
+each other, in blocks, so a large group of copies never forms its pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.remote import ship_package_with_tasks
@@ -58,6 +59,8 @@ class SignatureIndex:
 
 
 MIN_SIMILARITY_PERCENT = 80
+#: Nodes, on average, that are compared with another one at a time.
+BLOCK = 50
 _SIGNED = "row long, doc_id {id}, key_text long, n_shingles long, digest binary, signature binary, shingles array<int>"
 
 
@@ -99,16 +102,69 @@ def _index(nodes: DataFrame, index: SignatureIndex) -> DataFrame:
     return nodes.select("node", "signature").mapInArrow(enumerate_keys, "key long, node long")
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+def _members(keys: DataFrame) -> DataFrame:
+    """``key``, ``node`` and the key's ``head`` for all keys that several nodes share."""
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    members = stored(keys.join(shared, "key"), "shared-members")
+    ranked = members.join(members.groupBy("node").agg(F.sum("n").alias("met")), "node").select("key", "node", "met")
+    heads = ranked.groupBy("key").agg(F.max(F.struct("met", "node")).alias("head")).select("key", F.col("head.node").alias("head"))
+    return stored(members.select("key", "node").join(heads, "key"), "key-heads")
+
+
+def _with_sets(pairs: DataFrame, signed: DataFrame, *nodes: str) -> DataFrame:
+    """``pairs`` with size and shingles of the named nodes; a filter spares the shuffle all other sets."""
     pairs = stored(pairs, "candidate-pairs")
-    wanted = BlockedBloom.of(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b")))).distinct())
+    wanted = BlockedBloom.of(pairs.select(F.explode(F.array(*[F.xxhash64(n) for n in nodes]))).distinct())
     sets = signed.where(wanted.may_hold(wanted.column(), F.xxhash64("row"))).select("row", "n_shingles", "shingles")
-    a, b = (sets.toDF(side, f"n_{side}", f"set_{side}") for side in "ab")
+    for n in nodes:
+        pairs = pairs.join(sets.toDF(n, f"n_{n}", f"set_{n}"), n)
+    return pairs
+
+
+def _links_to_heads(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """The heads' links with the nodes that share their keys, confirmed on full shingle sets."""
+    pairs = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     common = F.size(F.array_intersect("set_a", "set_b"))
     similar = 100 * common >= MIN_SIMILARITY_PERCENT * (F.col("n_a") + F.col("n_b") - common)
-    sized = 100 * F.least("n_a", "n_b") >= MIN_SIMILARITY_PERCENT * F.greatest("n_a", "n_b")
-    return stored(pairs.join(a, "a").join(b, "b").where(sized & similar).select("a", "b"), "links")
+    return stored(_with_sets(pairs, signed, "a", "b").where(similar).select("a", "b"), "links")
+
+
+def _links_beside_heads(members: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links between nodes that met one head but were left in different groups.
+
+    The nodes a head isn't linked with are packed into blocks, and every node
+    that met the head is compared with whole blocks, so that only links, never
+    pairs, become rows.
+    """
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    open_nodes = placed.join(several, "key").select("head", "node", "component").distinct()
+    met = stored(_with_sets(open_nodes, signed, "node"), "met-heads")
+    home = met.where("node = head").select("head", F.col("component").alias("home"))
+    left = stored(met.join(home, "head").where("component <> home").drop("home"), "left-apart")
+    blocks = left.groupBy("head").agg(F.floor(F.count("*") / BLOCK + 1).alias("n_blocks"))
+    packed = left.join(blocks, "head").groupBy("head", F.pmod(F.xxhash64("node"), "n_blocks").alias("block")).agg(
+        F.collect_list(F.struct("node", "component", "set_node")).alias("others")
+    )
+    facing = met.where("node <> head").join(packed, "head").select("node", "component", "set_node", "others")
+    return stored(facing.mapInArrow(_compare_with_blocks, "a long, b long").distinct(), "links")
+
+
+def _compare_with_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node's links with the nodes of other groups in the block it faces."""
+    for batch in batches:
+        found = []
+        for node, component, shingles, block in zip(*batch.columns):
+            others, own = block.values, np.sort(shingles.values.to_numpy())
+            sets = others.field("set_node")
+            sizes = sets.value_lengths().to_numpy()
+            every = sets.flatten().to_numpy()
+            spot = np.minimum(np.searchsorted(own, every), len(own) - 1)
+            common = np.add.reduceat((own[spot] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+            close = 100 * common >= MIN_SIMILARITY_PERCENT * (len(own) + sizes - common)
+            apart = others.field("component").to_numpy() != component.as_py()
+            found += [(min(node.as_py(), o), max(node.as_py(), o)) for o in others.field("node").to_numpy()[close & apart].tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", index: SignatureIndex = SignatureIndex()) -> DataFrame:
@@ -125,20 +181,10 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.first("signature").alias("signature"), F.min("doc_id").alias("first_id")),
         "nodes",
     )
-    keys = _index(nodes, index)
-    shared = stored(keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-keys")
-    members = stored(keys.join(shared, "key"), "shared-members")
-    links = _confirmed(members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), signed)
+    members = _members(_index(nodes, index))
+    links = _links_to_heads(members, signed)
     groups = connected_components(links)
-
-    # What the heads left apart under a key is compared pair by pair.
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_keys = stored(placed.join(mixed, "key").select("key", "node", "head", "component"), "open-keys")
-    left, right = open_keys.alias("l"), open_keys.alias("r")
-    apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component")) & (F.col("l.node") != F.col("l.head")) & (F.col("r.node") != F.col("r.head"))
-    across = left.join(right, apart).select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
-    groups = connected_components(links.union(_confirmed(across, signed)))
+    groups = connected_components(links.union(_links_beside_heads(members, groups, signed)))
 
     named = nodes.select("digest", "node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = stored(named, "node-groups")
