@@ -101,7 +101,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     complemented = F.when(of_role("secret"), near["identifier"] | near["endpoint"]).otherwise(near["secret"])
 
     kind = F.element_at(F.array(*[F.lit(p.kind) for p in PARTS]), F.col("kind") + 1)
-    span = F.when(strong | (free & complemented), F.struct("start", F.col("kind").alias("order"), "stop", kind.alias("kind")))
+    span = F.when(F.col("kind").isNotNull() & (strong | (free & complemented)), F.struct("start", F.col("kind").alias("order"), "stop", kind.alias("kind")))
     return swept.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("key_text").alias("key_text"), F.sort_array(F.collect_list(span)).alias("spans")
     ).drop("row")
