@@ -25,6 +25,10 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # six leaves room for sources that send more.
 MEASURE_SCALE = 6
 
+# Bits of a value that are summed apart from the upper ones.
+_LOWER_BITS = 30
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -63,16 +67,27 @@ def scaled_units(col: Column | str, scale: int = MEASURE_SCALE) -> Column:
     return F.floor(_c(col) * F.lit(float(10**scale)) + F.lit(0.5))
 
 
+def _whole_sum(units: Column) -> Column:
+    """Aggregate: the sum of longs as DECIMAL(38,0), so that no group is too large.
+
+    Upper and lower bits are summed apart as longs, which stays in generated code.
+    """
+    whole = DecimalType(38, 0)
+    upper, lower = F.sum(F.shiftright(units, _LOWER_BITS)), F.sum(units.bitwiseAND(F.lit(2**_LOWER_BITS - 1)))
+    return (upper.cast(DecimalType(20, 0)) * F.lit(2**_LOWER_BITS).cast(DecimalType(10, 0)) + lower.cast(DecimalType(20, 0))).cast(whole)
+
+
 def _exact_quotient(num: Column, den: Column) -> Column:
-    """floor(num / den) for non-negative longs, without float rounding errors."""
+    """floor(num / den) for non-negative whole decimals, without float rounding errors."""
     return F.round((num - F.pmod(num, den)) / den).cast(LongType())
 
 
 def _round_half_away(total: Column, count: Column, scale: int, digits: int) -> Column:
     """round(total / count, digits) half away from zero, for ``total`` in 10**-scale units."""
     q = 10 ** (scale - digits)
-    num = F.abs(total) * F.lit(2) + count * F.lit(q)
-    den = count * F.lit(2 * q)
+    whole = DecimalType(30, 0)
+    num = (F.abs(total) * F.lit(2) + count * F.lit(q)).cast(whole)
+    den = (count.cast(DecimalType(20, 0)) * F.lit(2 * q)).cast(whole)
     value = (F.signum(total) * _exact_quotient(num, den).cast(DoubleType())) / F.lit(float(10**digits))
     return F.when(count > 0, value)
 
@@ -81,13 +96,12 @@ def rounded_mean(col: Column | str, digits: int, scale: int = MEASURE_SCALE) ->
     """Aggregate: unweighted mean of the non-null values, rounded half away from zero.
 
     Exact for inputs with at most ``scale`` decimals; null when no value exists.
-    The sum runs over whole units as BIGINT (overflow raises under ANSI mode
-    rather than returning a wrong figure).
+    The sum runs over whole units and holds groups of any size.
     """
     if digits > scale:
         raise ValueError("digits must not exceed scale")
     c = _c(col)
-    return _round_half_away(F.sum(scaled_units(c, scale)), F.count(c), scale, digits)
+    return _round_half_away(_whole_sum(scaled_units(c, scale)), F.count(c), scale, digits)
 
 
 def rounded_max(col: Column | str, digits: int) -> Column:
@@ -109,6 +123,6 @@ def mean_of(col: Column | str, scale: int = MEASURE_SCALE) -> Column:
     and each division is correctly rounded.
     """
     c = _c(col)
-    total = F.sum(scaled_units(c, scale))
+    total = _whole_sum(scaled_units(c, scale))
     n = F.count(c)
     return F.when(n > 0, (total.cast(DoubleType()) / n.cast(DoubleType())) / F.lit(float(10**scale)))

@@ -266,7 +266,9 @@ def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def execution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.execution_forecast(stored_silver(spark, data_dir, keep=["delivered_at"]))
+    """Forecast per lab from the latest delivery of each month, so a file sent twice counts once."""
+    rows = stored_silver(spark, data_dir, keep=["file_id", "delivered_at"])
+    return analytics.execution_forecast(storage.latest_delivery(rows, ["Entity", "Month"]))
 
 
 def report_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

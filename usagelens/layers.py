@@ -6,15 +6,18 @@ asks for rows, and Catalyst prunes every scan to the columns a report needs.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators.bronze import bronze_from_tables
 from .operators.gold import summarize
 from .operators.silver import clean
 from .schema import SILVER_COLUMNS
 from .sources.tables import DeliveredTables
+from .workspace import NoSharedFolderError, workspace
 
 
 @dataclass
@@ -38,24 +41,37 @@ class UsageLayers:
         return summarize(self.silver())
 
 
-# Layers already materialised in this application, keyed by (application, folder, layer).
-_MATERIALISED: dict[tuple[str, str, str], DataFrame] = {}
+# Where this application stored its layers, by application, folder, layer and input version.
+_STORED: dict[tuple[str, str, str, str], str] = {}
+
+LAYER_TABLES = ("usage_extract", "extract_files", "batches")
+
+
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the delivered tables is added, removed or rewritten."""
+    paths = [os.path.join(data_dir, f"{table}.parquet") for table in LAYER_TABLES]
+    files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    found = files.agg(F.count("h").alias("n"), F.bit_xor("h").alias("h")).first()
+    return f"{found['n']}:{found['h']}"
 
 
 def materialised(spark: SparkSession, data_dir: str, layer: str, build) -> DataFrame:
-    """A layer computed once per application and data folder, then reused by every report.
+    """A layer stored once per application and version of its input, then read by every report.
 
-    The layer is written with a reliable ``checkpoint()`` into the folder the
-    session names in ``spark.checkpoint.dir``, which cuts its lineage: reports
-    reading it survive lost executors without recomputing the layer from the
-    delivered files. Without a checkpoint folder the layer stays lazy.
+    It is written as Parquet in the shared folder the session names, so reports
+    read only the columns and row groups they need and survive lost executors.
+    Without a shared folder the layer stays lazy.
     """
-    if not spark.sparkContext.getCheckpointDir():
+    try:
+        path = workspace(spark, data_dir, f"layer-{layer}", fresh=True)
+    except NoSharedFolderError:
         return build()
-    key = (spark.sparkContext.applicationId, data_dir, layer)
-    if key not in _MATERIALISED:
-        _MATERIALISED[key] = build().checkpoint(eager=True)
-    return _MATERIALISED[key]
+    key = (spark.sparkContext.applicationId, data_dir, layer, input_version(spark, data_dir))
+    built = build()
+    if key not in _STORED:
+        built.write.parquet(path)
+        _STORED[key] = path
+    return spark.read.schema(built.schema).parquet(_STORED[key])
 
 
 # Lineage carried by the materialised clean layer so that every report can use it.
