@@ -77,7 +77,11 @@ def judge_hosts(docs: DataFrame, host: str = "source", text: str = "text", limit
     the mean. Documents without a host form one host of their own. Only two
     figures, never hosts, reach the driver.
     """
-    failed = docs.select(F.col(host).alias("host"), rule_failed(text_counts(F.col(text)), limits).cast("long").alias("failed"))
+    return _judge_hosts(docs.select(F.col(host).alias("host"), rule_failed(text_counts(F.col(text)), limits).alias("failed")), limits)
+
+
+def _judge_hosts(judged: DataFrame, limits: QualityLimits) -> DataFrame:
+    failed = judged.select("host", F.col("failed").cast("long").alias("failed"))
     hosts = stored(failed.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum("failed").alias("n_failed")), "hosts")
     total = hosts.agg(F.sum("n_docs").alias("docs"), F.sum("n_failed").alias("failed"), F.count("*").alias("hosts")).first()
     mean = (total.failed or 0) / (total.docs or 1)
@@ -97,9 +101,10 @@ def judge_documents(
     Null and empty texts have no words and fail. Repeated rows are judged one
     by one, an empty table gives an empty result, and other columns are ignored.
     """
-    hosts = judge_hosts(docs, host, text, limits).select("host", "failure_rate", "host_rejected")
     counted = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("doc_host"), text_counts(F.col(text)).alias("counts"))
+    counted = stored(counted, "quality-counts")
     failed = rule_failed(F.col("counts"), limits)
+    hosts = _judge_hosts(counted.select(F.col("doc_host").alias("host"), failed.alias("failed")), limits).select("host", "failure_rate", "host_rejected")
     return counted.join(hosts, F.col("doc_host").eqNullSafe(F.col("host")), "left").select(
         "doc_id", "counts.*", failed.alias("base_failed"), "failure_rate", (~failed & ~F.col("host_rejected")).alias("kept")
     )
