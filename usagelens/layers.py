@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .operators.bronze import bronze_from_tables
 from .operators.gold import summarize
@@ -42,7 +43,7 @@ class UsageLayers:
 
 
 # Where this application stored its layers, by application, folder, layer and input version.
-_STORED: dict[tuple[str, str, str, str], str] = {}
+_STORED: dict[tuple[str, str, str, str], tuple[str, StructType]] = {}
 
 LAYER_TABLES = ("usage_extract", "extract_files", "batches")
 
@@ -67,11 +68,12 @@ def materialised(spark: SparkSession, data_dir: str, layer: str, build) -> DataF
     except NoSharedFolderError:
         return build()
     key = (spark.sparkContext.applicationId, data_dir, layer, input_version(spark, data_dir))
-    built = build()
     if key not in _STORED:
+        built = build()
         built.write.parquet(path)
-        _STORED[key] = path
-    return spark.read.schema(built.schema).parquet(_STORED[key])
+        _STORED[key] = path, built.schema
+    path, schema = _STORED[key]
+    return spark.read.schema(schema).parquet(path)
 
 
 # Lineage carried by the materialised clean layer so that every report can use it.
