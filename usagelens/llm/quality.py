@@ -69,6 +69,11 @@ def rule_failed(counts: Column, limits: QualityLimits) -> Column:
     return (counts["n_words"] < limits.min_words) | (100 * counts["n_repeat_words"] > limits.max_repeated_percent * counts["n_words"])
 
 
+def _text_failed(text: Column, limits: QualityLimits) -> Column:
+    """``rule_failed`` for a text, counted once although the rules refer to several counts."""
+    return let(text_counts(text), lambda counts: rule_failed(counts, limits))
+
+
 def judge_hosts(docs: DataFrame, host: str = "source", text: str = "text", limits: QualityLimits = QualityLimits()) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate and verdict.
 
@@ -77,7 +82,7 @@ def judge_hosts(docs: DataFrame, host: str = "source", text: str = "text", limit
     the mean. Documents without a host form one host of their own. Only two
     figures, never hosts, reach the driver.
     """
-    return _judge_hosts(docs.select(F.col(host).alias("host"), rule_failed(text_counts(F.col(text)), limits).alias("failed")), limits)
+    return _judge_hosts(docs.select(F.col(host).alias("host"), _text_failed(F.col(text), limits).alias("failed")), limits)
 
 
 def _judge_hosts(judged: DataFrame, limits: QualityLimits) -> DataFrame:
@@ -111,7 +116,13 @@ def judge_documents(
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source", text: str = "text", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that pass the rules and whose host is not condemned."""
-    rejected = judge_hosts(docs, host, text, limits).where("host_rejected").select("host")
-    good = docs.where(~rule_failed(text_counts(F.col(text)), limits)).alias("docs")
-    return good.join(rejected.alias("bad"), F.col(f"docs.`{host}`").eqNullSafe(F.col("bad.host")), "left_anti")
+    """The rows of ``docs``, all columns unchanged, that pass the rules and whose host is not condemned.
+
+    Counting costs far more than storing, so the documents are stored with their
+    verdicts, and neither the hosts' rates nor the result count words again.
+    """
+    judged = docs.select(F.struct("*").alias("doc"), F.col(host).alias("host"), _text_failed(F.col(text), limits).alias("failed"))
+    judged = stored(judged, "judged-documents")
+    rejected = _judge_hosts(judged, limits).where("host_rejected").select("host")
+    good = judged.where("not failed").alias("good")
+    return good.join(rejected.alias("bad"), F.col("good.host").eqNullSafe(F.col("bad.host")), "left_anti").select("doc.*")
