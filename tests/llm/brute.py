@@ -95,12 +95,12 @@ def judge_url(url, rules):
     return (host, path, *(max(fits)[1:] if fits else (None, None)))
 
 
-def near_duplicates(docs):
+def near_duplicates(docs, width):
     """doc_id, size of the shingle set and smallest doc_id reachable over links of similarity 0.8 or more."""
     sets = []
     for _, text in docs:
         w = SPACES.findall((text or "").translate(LOWER))
-        sets.append({tuple(w[i:i + 2]) for i in range(max(1, len(w) - 1))} if w else set())
+        sets.append({tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set())
     parent = list(range(len(docs)))
 
     def root(i):

@@ -1,4 +1,4 @@
-"""Groups documents whose sets of word pairs are similar, by a multi-index join of MinHash signatures.
+"""Groups documents whose sets of word shingles are similar, by a multi-index join of MinHash signatures.
 
 A signature of 8-bit symbols is split into chunks. Two signatures that differ in
 few symbols have a chunk with at most ``errors`` differences, so every chunk is
@@ -59,19 +59,21 @@ class SignatureIndex:
 
 
 MIN_SIMILARITY_PERCENT = 80
+#: Words in a shingle.
+WIDTH = 5
 #: Nodes, on average, that are compared with another one at a time.
 BLOCK = 50
 _SIGNED = "row long, doc_id {id}, key_text long, n_shingles long, digest binary, signature binary, shingles array<int>"
 
 
-def _signed(docs: DataFrame, doc_id: str, text: str, index: SignatureIndex) -> DataFrame:
+def _signed(docs: DataFrame, doc_id: str, text: str, index: SignatureIndex, width: int) -> DataFrame:
     """Per document row: size, digest and signature of its shingle set, and the set as 32-bit hashes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
-                sets = list(shingle_sets(batch.column(3)))
+                sets = list(shingle_sets(batch.column(3), width))
                 signed = iter(signatures([s for s in sets if len(s)], index.length))
                 short = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
                 yield pa.RecordBatch.from_arrays([
@@ -167,7 +169,9 @@ def _compare_with_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", index: SignatureIndex = SignatureIndex()) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", index: SignatureIndex = SignatureIndex(), width: int = WIDTH
+) -> DataFrame:
     """Per document row: ``row``, id, text hash, size of its shingle set and its group's smallest id.
 
     Null and empty texts have no shingles and stand alone. Repeated rows and
@@ -176,7 +180,7 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     32-bit hashes, so a chance collision can shift a common count by one, once
     in some 30,000 pairs of usual length. Other columns are ignored.
     """
-    signed = stored(_signed(docs, doc_id, text, index), "shingles")
+    signed = stored(_signed(docs, doc_id, text, index, width), "shingles")
     nodes = stored(
         signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.first("signature").alias("signature"), F.min("doc_id").alias("first_id")),
         "nodes",
@@ -196,9 +200,11 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     return grouped.unionByName(alone)
 
 
-def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", index: SignatureIndex = SignatureIndex()) -> DataFrame:
+def keep_one_of_each_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", index: SignatureIndex = SignatureIndex(), width: int = WIDTH
+) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that of the smallest id, null ids last."""
-    found = stored(find_near_duplicates(docs, doc_id, text, index), "near-duplicates")
+    found = stored(find_near_duplicates(docs, doc_id, text, index, width), "near-duplicates")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     winners = found.groupBy("component").agg(F.min(order).alias("best")).select(F.col("best.row").alias("row"), F.lit(1).alias("wins"))
     keys = found.join(winners, "row", "left").groupBy(F.col("doc_id").alias("key_id"), "key_text").agg(F.count("wins").alias("wins"), F.count("*").alias("rows"))

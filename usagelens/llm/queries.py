@@ -70,8 +70,8 @@ def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and whether it is the one to keep."""
-    found = near_duplicates.find_near_duplicates(_table(spark, sf_dir, "documents"))
+    """Each document's group of near duplicates by its word pairs, and whether it is the one to keep."""
+    found = near_duplicates.find_near_duplicates(_table(spark, sf_dir, "documents"), width=2)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 

@@ -1,4 +1,4 @@
-"""Word-pair shingle sets and b-bit MinHash signatures, computed in numpy over whole Arrow columns."""
+"""Sets of word shingles and b-bit MinHash signatures, computed in numpy over whole Arrow columns."""
 
 from __future__ import annotations
 
@@ -40,8 +40,8 @@ class _Powers:
         return self.up, self.down
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text its sorted distinct 64-bit hashes of lower-cased word pairs; a lone word is its own shingle."""
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text its sorted distinct 64-bit hashes of ``width`` lower-cased words in a row; a shorter text is one shingle."""
     texts = pa.array(texts.fill_null("")) if texts.null_count else texts
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, offsets, data = texts.buffers()
@@ -51,11 +51,20 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK_BYTES, side="right")) - 1)
         last = min(last, len(texts))
-        yield from _chunk_sets(raw[ends[first]:ends[last]], ends[first:last + 1] - ends[first], powers)
+        yield from _chunk_sets(raw[ends[first]:ends[last]], ends[first:last + 1] - ends[first], powers, width)
         first = last
 
 
-def _chunk_sets(raw: np.ndarray, ends: np.ndarray, powers: _Powers) -> Iterator[np.ndarray]:
+def _joined(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive word hashes, which depends on their order."""
+    count = max(0, len(word_hashes) - width + 1)
+    joined = word_hashes[:count]
+    for k in range(1, width):
+        joined = mixed(joined * np.uint64(3) + (word_hashes[k:k + count] ^ _BASE))
+    return joined
+
+
+def _chunk_sets(raw: np.ndarray, ends: np.ndarray, powers: _Powers, width: int) -> Iterator[np.ndarray]:
     solid = ~_SPACE[raw]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
@@ -65,13 +74,15 @@ def _chunk_sets(raw: np.ndarray, ends: np.ndarray, powers: _Powers) -> Iterator[
     if len(starts):
         up, down = powers.upto(len(raw))
         word = mixed(np.add.reduceat(_LOWER[raw] * up[:len(raw)], starts) * down[starts])
-        pair = mixed(word[:-1] * np.uint64(3) + (word[1:] ^ _BASE))
+        shingle = _joined(word, width)
     bounds = np.searchsorted(starts, ends)
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        if hi - lo > 1:
-            yield np.unique(pair[lo:hi - 1])
+        if hi - lo >= width:
+            yield np.unique(shingle[lo:hi - width + 1])
+        elif hi > lo:
+            yield mixed(_joined(word[lo:hi], hi - lo) + np.uint64(1))
         else:
-            yield mixed(word[lo:hi] + np.uint64(1)) if hi > lo else np.zeros(0, dtype=np.uint64)
+            yield np.zeros(0, dtype=np.uint64)
 
 
 def signatures(sets: list[np.ndarray], n_symbols: int, seed: int = 7) -> np.ndarray:
