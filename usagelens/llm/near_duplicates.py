@@ -61,8 +61,10 @@ class SignatureIndex:
 MIN_SIMILARITY_PERCENT = 80
 #: Words in a shingle.
 WIDTH = 5
-#: Nodes, on average, that are compared with another one at a time.
+#: Nodes of one head, on average, in a block; blocks are compared with each other.
 BLOCK = 50
+#: Rows that Python gets at a time: texts to sign, and pairs of blocks to compare.
+SIGNED_ROWS, BLOCK_ROWS = 1000, 20
 _SIGNED = "row long, doc_id {id}, key_text long, n_shingles long, digest binary, signature binary, shingles array<int>"
 
 
@@ -70,19 +72,17 @@ def _signed(docs: DataFrame, doc_id: str, text: str, index: SignatureIndex, widt
     """Per document row: size, digest and signature of its shingle set, and the set as 32-bit hashes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                sets = list(shingle_sets(batch.column(3), width))
-                signed = iter(signatures([s for s in sets if len(s)], index.length))
-                short = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    *batch.columns[:3],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([digest(s) if len(s) else None for s in sets], pa.binary()),
-                    pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(np.cumsum([0] + [len(s) for s in short]).astype(np.int32), np.concatenate(short) if short else np.zeros(0, np.int32)),
-                ], names=["row", "doc_id", "key_text", "n_shingles", "digest", "signature", "shingles"])
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(3), width))
+            signed = iter(signatures([s for s in sets if len(s)], index.length))
+            short = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns[:3],
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([digest(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary()),
+                pa.ListArray.from_arrays(np.cumsum([0] + [len(s) for s in short]).astype(np.int32), np.concatenate(short) if short else np.zeros(0, np.int32)),
+            ], names=["row", "doc_id", "key_text", "n_shingles", "digest", "signature", "shingles"])
 
     ship_package_with_tasks()
     rows = docs.select(
@@ -134,9 +134,10 @@ def _links_to_heads(members: DataFrame, signed: DataFrame) -> DataFrame:
 def _links_beside_heads(members: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
     """Links between nodes that met one head but were left in different groups.
 
-    The nodes a head isn't linked with are packed into blocks, and every node
-    that met the head is compared with whole blocks, so that only links, never
-    pairs, become rows.
+    The nodes that met a head are packed into blocks, and so are those that it
+    isn't linked with. Whole blocks are then compared with each other, each pair
+    in a row of its own, so that only links, never pairs of nodes, become rows
+    and a large group spreads over many tasks.
     """
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
@@ -144,28 +145,35 @@ def _links_beside_heads(members: DataFrame, groups: DataFrame, signed: DataFrame
     met = stored(_with_sets(open_nodes, signed, "node"), "met-heads")
     home = met.where("node = head").select("head", F.col("component").alias("home"))
     left = stored(met.join(home, "head").where("component <> home").drop("home"), "left-apart")
-    blocks = left.groupBy("head").agg(F.floor(F.count("*") / BLOCK + 1).alias("n_blocks"))
-    packed = left.join(blocks, "head").groupBy("head", F.pmod(F.xxhash64("node"), "n_blocks").alias("block")).agg(
-        F.collect_list(F.struct("node", "component", "set_node")).alias("others")
-    )
-    facing = met.where("node <> head").join(packed, "head").select("node", "component", "set_node", "others")
-    return stored(facing.mapInArrow(_compare_with_blocks, "a long, b long").distinct(), "links")
+    n_blocks = F.floor(F.count("*") / BLOCK + 1)
+    sizes = left.groupBy("head").agg(n_blocks.alias("n_left")).join(met.groupBy("head").agg(n_blocks.alias("n_met")), "head")
+    sizes = stored(sizes, "head-sizes")
+
+    def packed(nodes: DataFrame, n: str, name: str) -> DataFrame:
+        dealt = nodes.join(sizes, "head").groupBy("head", "n_met", F.pmod(F.xxhash64("node"), n).alias("block"))
+        return dealt.agg(F.collect_list(F.struct("node", "component", "set_node")).alias(name))
+
+    facing = packed(left, "n_left", "others").select("head", "others", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_met") - 1)).alias("block"))
+    facing = packed(met.where("node <> head"), "n_met", "some").join(facing, ["head", "block"]).select("some", "others")
+    return stored(facing.mapInArrow(_compare_blocks, "a long, b long").distinct(), "links", BLOCK_ROWS)
 
 
-def _compare_with_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node's links with the nodes of other groups in the block it faces."""
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the nodes of two blocks that are in different groups."""
     for batch in batches:
         found = []
-        for node, component, shingles, block in zip(*batch.columns):
-            others, own = block.values, np.sort(shingles.values.to_numpy())
-            sets = others.field("set_node")
+        for some, block in zip(*batch.columns):
+            others = block.values
+            sets, names, components = others.field("set_node"), others.field("node").to_numpy(), others.field("component").to_numpy()
             sizes = sets.value_lengths().to_numpy()
             every = sets.flatten().to_numpy()
-            spot = np.minimum(np.searchsorted(own, every), len(own) - 1)
-            common = np.add.reduceat((own[spot] == every).astype(np.int64), np.cumsum(sizes) - sizes)
-            close = 100 * common >= MIN_SIMILARITY_PERCENT * (len(own) + sizes - common)
-            apart = others.field("component").to_numpy() != component.as_py()
-            found += [(min(node.as_py(), o), max(node.as_py(), o)) for o in others.field("node").to_numpy()[close & apart].tolist()]
+            for node, component, shingles in zip(*(some.values.field(name) for name in ("node", "component", "set_node"))):
+                own = np.sort(shingles.values.to_numpy())
+                spot = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                common = np.add.reduceat((own[spot] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+                close = 100 * common >= MIN_SIMILARITY_PERCENT * (len(own) + sizes - common)
+                apart = components != component.as_py()
+                found += [(min(node.as_py(), o), max(node.as_py(), o)) for o in names[close & apart].tolist()]
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
@@ -180,7 +188,7 @@ def find_near_duplicates(
     32-bit hashes, so a chance collision can shift a common count by one, once
     in some 30,000 pairs of usual length. Other columns are ignored.
     """
-    signed = stored(_signed(docs, doc_id, text, index, width), "shingles")
+    signed = stored(_signed(docs, doc_id, text, index, width), "shingles", SIGNED_ROWS)
     nodes = stored(
         signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.first("signature").alias("signature"), F.min("doc_id").alias("first_id")),
         "nodes",

@@ -10,6 +10,8 @@ import pyarrow as pa
 
 #: Text bytes hashed at a time, so that memory doesn't depend on the batch; one longer text is taken whole.
 CHUNK_BYTES = 2 << 20
+#: Text bytes whose 64-bit hash terms are held at a time, also within one long text.
+PIECE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -55,6 +57,19 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         first = last
 
 
+def _word_hashes(raw: np.ndarray, starts: np.ndarray, powers: _Powers) -> np.ndarray:
+    """A hash for every word, wherever in ``raw`` it starts; white space adds nothing to the word before it."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    firsts = np.unique(np.searchsorted(starts, np.arange(0, len(raw), PIECE_BYTES)))
+    firsts = firsts[firsts < len(starts)]
+    for lo, hi in zip(firsts, np.append(firsts[1:], len(starts))):
+        begin, end = starts[lo], starts[hi] if hi < len(starts) else len(raw)
+        up, down = powers.upto(end - begin)
+        own = starts[lo:hi] - begin
+        hashes[lo:hi] = mixed(np.add.reduceat(_LOWER[raw[begin:end]] * up[:end - begin], own) * down[own])
+    return hashes
+
+
 def _joined(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every ``width`` consecutive word hashes, which depends on their order."""
     count = max(0, len(word_hashes) - width + 1)
@@ -72,8 +87,7 @@ def _chunk_sets(raw: np.ndarray, ends: np.ndarray, powers: _Powers, width: int)
     begins[inner] |= solid[inner]
     starts = np.flatnonzero(begins)
     if len(starts):
-        up, down = powers.upto(len(raw))
-        word = mixed(np.add.reduceat(_LOWER[raw] * up[:len(raw)], starts) * down[starts])
+        word = _word_hashes(raw, starts, powers)
         shingle = _joined(word, width)
     bounds = np.searchsorted(starts, ends)
     for lo, hi in zip(bounds[:-1], bounds[1:]):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ..workspace import NoSharedFolderError, shared_folder
 
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder under the cluster's shared checkpoint folder.
@@ -28,14 +30,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/usagelens-llm/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, arrow_rows: int | None = None) -> DataFrame:
     """``df`` written as Parquet in the shared folder and read back.
 
     Lost executors then cost no recomputation, and Spark knows the table's
-    size, so it broadcasts it in joins only while it is small.
+    size, so it broadcasts it in joins only while it is small. ``arrow_rows``
+    limits the rows that Python code in ``df`` gets at a time, for wide rows.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    usual = conf.get(_ARROW_ROWS)
+    conf.set(_ARROW_ROWS, str(arrow_rows or usual))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_ARROW_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
