@@ -143,7 +143,7 @@ def _links_beside_heads(members: DataFrame, groups: DataFrame, signed: DataFrame
     several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_nodes = placed.join(several, "key").select("head", "node", "component").distinct()
     met = stored(_with_sets(open_nodes, signed, "node"), "met-heads")
-    home = met.where("node = head").select("head", F.col("component").alias("home"))
+    home = stored(met.where("node = head").select("head", F.col("component").alias("home")), "head-groups")
     left = stored(met.join(home, "head").where("component <> home").drop("home"), "left-apart")
     n_blocks = F.floor(F.count("*") / BLOCK + 1)
     sizes = left.groupBy("head").agg(n_blocks.alias("n_left")).join(met.groupBy("head").agg(n_blocks.alias("n_met")), "head")
