@@ -22,10 +22,19 @@ WINDOW = 8
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """Fewest words, largest share of repeated words, and the host failure rate that condemns a host."""
+    """Limits of the rules for texts, and the host failure rate that condemns a host.
+
+    The first two make up the base rules. The others find texts made of symbols,
+    menus and lists that repeat their lines, and texts whose words are too short
+    or too long on average to be prose.
+    """
 
     min_words: int = 20
     max_repeated_percent: int = 30
+    max_symbols_per_100_words: int = 20
+    max_repeated_lines_percent: int = 35
+    min_word_length: int = 3
+    max_word_length: int = 10
     max_host_rate: float = 0.5
 
 
@@ -53,22 +62,48 @@ def text_counts(text: Column) -> Column:
         repeated = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered(h)).otherwise(F.lit(0).cast("long")))
         return F.struct(F.size(w).cast("long").alias("n_words"), repeated.alias("n_repeat_words"))
 
+    of_lines = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct")))
+    of_letters = let(
+        F.translate(text, " \t\n\x0b\f\r", ""),
+        lambda x: F.struct(F.length(x).cast("long").alias("chars"), F.octet_length(x).cast("long").alias("bytes")),
+    )
+
     def joined(parts: Column) -> Column:
+        in_words, in_lines, letters = parts["words"], parts["lines"], parts["letters"]
         return F.struct(
-            parts["n_words"].alias("n_words"),
-            F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
+            in_words["n_words"].alias("n_words"),
+            letters["chars"].alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            parts["n_repeat_words"].alias("n_repeat_words"),
+            (in_lines["n"] - in_lines["distinct"]).alias("n_dup_lines"),
+            in_words["n_repeat_words"].alias("n_repeat_words"),
+            in_lines["n"].alias("n_lines"),
+            letters["bytes"].alias("word_bytes"),
         )
 
-    return let(let(words(text, SPACES), of_words), joined)
+    return let(F.struct(let(words(text, SPACES), of_words).alias("words"), of_lines.alias("lines"), of_letters.alias("letters")), joined)
 
 
-def rule_failed(counts: Column, limits: QualityLimits) -> Column:
+def base_rule_failed(counts: Column, limits: QualityLimits) -> Column:
+    """Too few words, or too many of them in repeated passages."""
     return (counts["n_words"] < limits.min_words) | (100 * counts["n_repeat_words"] > limits.max_repeated_percent * counts["n_words"])
 
 
+def rule_failed(counts: Column, limits: QualityLimits) -> Column:
+    """The whole verdict on a text: the base rules and those on symbols, repeated lines and word length.
+
+    Scripts of three and more bytes a character, such as Chinese or Thai, don't
+    part words by spaces or write few signs a word, so word length doesn't judge them.
+    """
+    n_words, chars = counts["n_words"], counts["word_chars"]
+    odd_length = (chars < limits.min_word_length * n_words) | (chars > limits.max_word_length * n_words)
+    return (
+        base_rule_failed(counts, limits)
+        | (100 * counts["n_symbols"] > limits.max_symbols_per_100_words * n_words)
+        | (100 * counts["n_dup_lines"] > limits.max_repeated_lines_percent * counts["n_lines"])
+        | (odd_length & (counts["word_bytes"] <= 2 * chars))
+    )
+
+
 def _text_failed(text: Column, limits: QualityLimits) -> Column:
     """``rule_failed`` for a text, counted once although the rules refer to several counts."""
     return let(text_counts(text), lambda counts: rule_failed(counts, limits))
@@ -101,9 +136,10 @@ def _judge_hosts(judged: DataFrame, limits: QualityLimits) -> DataFrame:
 def judge_documents(
     docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text", limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """Per document: its id, the counts, ``base_failed``, the host's rate and ``kept``.
+    """Per document: its id, the counts, ``base_failed``, ``failed``, the host's rate and ``kept``.
 
-    Null and empty texts have no words and fail. Repeated rows are judged one
+    ``base_failed`` is the verdict of the base rules alone; ``failed`` that of all
+    rules, which the hosts' rates and ``kept`` follow. Null and empty texts have no words and fail. Repeated rows are judged one
     by one, an empty table gives an empty result, and other columns are ignored.
     """
     counted = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("doc_host"), text_counts(F.col(text)).alias("counts"))
@@ -111,7 +147,7 @@ def judge_documents(
     failed = rule_failed(F.col("counts"), limits)
     hosts = _judge_hosts(counted.select(F.col("doc_host").alias("host"), failed.alias("failed")), limits).select("host", "failure_rate", "host_rejected")
     return counted.join(hosts, F.col("doc_host").eqNullSafe(F.col("host")), "left").select(
-        "doc_id", "counts.*", failed.alias("base_failed"), "failure_rate", (~failed & ~F.col("host_rejected")).alias("kept")
+        "doc_id", "counts.*", base_rule_failed(F.col("counts"), limits).alias("base_failed"), failed.alias("failed"), "failure_rate", (~failed & ~F.col("host_rejected")).alias("kept")
     )
 
 
