@@ -31,15 +31,15 @@ STOP_WORDS = frozenset(
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style title textarea noscript iframe svg template".split())
 #: Elements that hold menus, frames of the page or controls.
-ASIDE = frozenset("nav header footer aside form menu button select dialog".split())
+ASIDE = frozenset("nav header footer aside menu button select dialog".split())
 MAIN = frozenset(("article", "main"))
-#: Words in class and id names that mark parts beside the main text.
+#: Words in class and id names that mark parts beside the main text, unless the part spans the page.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies menu nav navbar navigation "
     "newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
 )
 #: Elements that start and end a block; those in CONTAINERS can hold other blocks and are followed to their end.
-CONTAINERS = ASIDE | MAIN | frozenset("body div section table ul ol dl figure blockquote details fieldset".split())
+CONTAINERS = ASIDE | MAIN | frozenset("body div section form table ul ol dl figure blockquote details fieldset".split())
 BLOCKS = CONTAINERS | frozenset("html head p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption pre hr address figcaption summary legend option".split())
 
 _TOKEN = re.compile(
@@ -53,21 +53,53 @@ MIN_WORDS, LONG_WORDS = 10, 25
 LOW_STOP, HIGH_STOP = 0.1, 0.25
 
 
+#: Share of the page's unlinked text above which a part spans the page: with a title or main element in it, and without.
+SPANS_TITLED, SPANS = 0.5, 0.8
+
+
+@dataclass
+class Part:
+    """A container that tells something about the blocks in it.
+
+    ``main`` marks articles and the like, ``aside`` menus and whatever lies in
+    them, ``doubtful`` forms and parts whose names speak against them. ``place``
+    is True for main text, False beside it and None where nothing is known.
+    """
+
+    around: Part | None
+    tag: str
+    main: bool
+    aside: bool
+    doubtful: bool
+    place: bool | None = None
+    size: int = 0
+    titled: bool = False
+    titles: int = 0
+
+    def __post_init__(self) -> None:
+        self.scope: Part | None = self if self.doubtful else self.around and self.around.scope
+
+
 @dataclass
 class Block:
-    """A block's text pieces, how many of its characters are linked, and the place that decides it, if any."""
+    """A block's innermost part, its text pieces, and how many of its characters are linked."""
 
-    place: bool | None
+    part: Part | None
+    title: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
+    @property
+    def place(self) -> bool | None:
+        return self.part.place if self.part else None
+
 
-def blocks_of(page: str) -> Iterator[Block]:
-    """The blocks of a page in order; ``place`` is True in an article, False beside it and None elsewhere."""
-    open_tags: list[tuple[str, bool | None]] = []
+def blocks_of(page: str, parts: list[Part]) -> Iterator[Block]:
+    """The blocks of a page in order; adds the page's parts to ``parts``, outer ones first."""
+    open_tags: list[tuple[str, Part | None]] = []
     names, block, links, at = Counter(), Block(None), 0, 0
     while token := _TOKEN.match(page, at):
         at = token.end()
@@ -96,20 +128,67 @@ def blocks_of(page: str) -> Iterator[Block]:
                         break
             elif name in CONTAINERS and not closing:
                 around = open_tags[-1][1] if open_tags else None
-                open_tags.append((name, _place(name, token[3] or token[6] or "", around)))
+                part = _part(name, token[3] or token[6] or "", around)
+                if part is not around:
+                    parts.append(part)
+                open_tags.append((name, part))
                 names[name] += 1
-            block = Block(open_tags[-1][1] if open_tags else None)
+            block = Block(open_tags[-1][1] if open_tags else None, name == "h1" and not closing)
     yield block
 
 
-def _place(name: str, attributes: str, around: bool | None) -> bool | None:
-    """Where a container stands; whatever lies in a part beside the main text stays beside it."""
-    if around is False or name in ASIDE:
-        return False
+def _part(name: str, attributes: str, around: Part | None) -> Part | None:
+    """The part a container opens, or the one around it if the container tells nothing; names never decide the body."""
+    if name == "body":
+        return around
     named = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else set()
-    if named & ASIDE_NAMES:
-        return False
-    return True if name in MAIN or "main" in named else around
+    main = name in MAIN or "main" in named
+    aside = name != "main" and (name in ASIDE or around is not None and around.aside)
+    doubtful = name != "main" and (name == "form" or bool(named & ASIDE_NAMES))
+    return Part(around, name, main, aside, doubtful) if main or doubtful or name in ASIDE else around
+
+
+def place_parts(parts: list[Part], found: list[tuple[Block, str]]) -> None:
+    """Decides the place of every part, given all blocks that have text.
+
+    A doubtful part lies beside the main text, and so does all inside it, unless
+    it spans the page: then it is a wrapper, and what it holds is judged as if it
+    weren't there. A main element is main text wherever it stands.
+    """
+    total = titles = 0
+    for block, text in found:
+        part = block.part
+        if part and part.aside:
+            continue
+        size = max(0, len(text) - block.linked)
+        total += size
+        if part:
+            part.size += size
+            part.titled |= block.title
+        if part and part.scope:
+            part.scope.titles += block.title
+        else:
+            titles += block.title
+    for part in reversed(parts):
+        if part.around:
+            part.around.size += part.size
+            part.around.titled |= part.titled or part.tag == "main"
+        if part.tag in MAIN and part.size:
+            if part.scope:
+                part.scope.titles += 1
+            else:
+                titles += 1
+    for part in parts:
+        around = part.around.place if part.around else None
+        if part.tag == "main":
+            part.place = True
+        elif part.aside or around is False:
+            part.place = False
+        elif part.doubtful and not (part.size > SPANS_TITLED * total if part.titled else part.size > SPANS * total and not titles):
+            part.place = False
+        else:
+            part.place = True if part.main else around
+            titles += part.titles
 
 
 def _by_words(text: str, linked: int) -> bool | None:
@@ -142,7 +221,9 @@ def inherited(labels: list[bool | None]) -> list[bool]:
 
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block; empty for null, empty and textless pages."""
-    found = [(b, t) for b in blocks_of(page or "") if (t := b.text())]
+    parts: list[Part] = []
+    found = [(b, t) for b in blocks_of(page or "", parts) if (t := b.text())]
+    place_parts(parts, found)
     if any(b.place for b, _ in found):
         return "\n".join(t for b, t in found if b.place)
     labels = [b.place if b.place is False else _by_words(t, b.linked) for b, t in found]
