@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides blocks
 by where they stand (an article, or a menu, notice, advert and so on) and, on
-pages that mark no article, by stop words, length and the share of linked text.
+pages that mark no article, by length, the share of linked text and, in languages
+whose stop words are known, by those.
 Short blocks stay open; in the second pass they take the label of the nearest
 decided block.
 """
@@ -48,6 +49,10 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+#: Signs of scripts that write words without spaces between them: Thai to Khmer, kana and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+_LATIN = re.compile("[A-Za-z\u00c0-\u024f]")
+
 MAX_LINKED = 0.3
 MIN_WORDS, LONG_WORDS = 10, 25
 LOW_STOP, HIGH_STOP = 0.1, 0.25
@@ -191,15 +196,41 @@ def place_parts(parts: list[Part], found: list[tuple[Block, str]]) -> None:
             titles += part.titles
 
 
-def _by_words(text: str, linked: int) -> bool | None:
-    """The first pass for a block whose place says nothing; None leaves a short or doubtful block open."""
+def _stop_words(words: list[str]) -> int:
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
+
+
+def knows_language(found: list[tuple[Block, str]]) -> bool:
+    """Whether the stop words cover the language of the page's running text.
+
+    The text itself tells, as pages often name the language of their template.
+    """
+    known = total = 0
+    for block, text in found:
+        if block.place is not False and block.linked <= MAX_LINKED * len(text):
+            words = text.lower().split()
+            if len(words) >= MIN_WORDS:
+                known += _stop_words(words)
+                total += len(words)
+    return known >= HIGH_STOP * total
+
+
+def _by_words(text: str, linked: int, known: bool) -> bool | None:
+    """The first pass for a block whose place says nothing; None leaves a short or doubtful block open.
+
+    Few stop words speak against a block only if its language is ``known`` to
+    have them; in other languages length and links decide.
+    """
     if linked > MAX_LINKED * len(text):
         return False
     words = text.lower().split()
-    if len(words) < MIN_WORDS:
+    length = len(words) if text.isascii() else len(words) + len(_UNSPACED.findall(text)) // 2
+    if length < MIN_WORDS:
         return None
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if stops >= HIGH_STOP or len(words) >= LONG_WORDS and stops >= LOW_STOP:
+    stops = _stop_words(words) / len(words)
+    if stops >= HIGH_STOP or length >= LONG_WORDS and stops >= LOW_STOP:
+        return True
+    if not known or not text.isascii() and 2 * len(_LATIN.findall(text)) < sum(map(str.isalpha, text)):
         return True
     return False if stops < LOW_STOP else None
 
@@ -226,7 +257,8 @@ def main_text(page: str | None) -> str:
     place_parts(parts, found)
     if any(b.place for b, _ in found):
         return "\n".join(t for b, t in found if b.place)
-    labels = [b.place if b.place is False else _by_words(t, b.linked) for b, t in found]
+    known = knows_language(found)
+    labels = [b.place if b.place is False else _by_words(t, b.linked, known) for b, t in found]
     return "\n".join(t for (_, t), good in zip(found, inherited(labels)) if good)
 
 
