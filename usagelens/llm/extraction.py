@@ -1,10 +1,9 @@
 """Extracts the main text of web pages by classifying their blocks in two passes.
 
 A page is cut into blocks at its block-level tags. The first pass decides blocks
-by where they stand (an article, or a menu, notice, advert and so on) and, on
-pages that mark no article, by length, the share of linked text and, in languages
-whose stop words are known, by those.
-Short blocks stay open; in the second pass they take the label of the nearest
+by where they stand (an article, or a menu, notice, advert and so on) and all
+others by length, the share of linked text and, in languages whose stop words are
+known, by those. Short blocks stay open; in the second pass they take the label of the nearest
 decided block.
 """
 
@@ -216,7 +215,7 @@ def knows_language(found: list[tuple[Block, str]]) -> bool:
 
 
 def _by_words(text: str, linked: int, known: bool) -> bool | None:
-    """The first pass for a block whose place says nothing; None leaves a short or doubtful block open.
+    """The first label of a block whose place says nothing; None leaves a short or doubtful block open.
 
     Few stop words speak against a block only if its language is ``known`` to
     have them; in other languages length and links decide.
@@ -251,15 +250,22 @@ def inherited(labels: list[bool | None]) -> list[bool]:
 
 
 def main_text(page: str | None) -> str:
-    """The page's main text, one line per block; empty for null, empty and textless pages."""
+    """The page's main text, one line per block; empty for null, empty and textless pages.
+
+    An article's end parts it from what stands around, so short blocks outside
+    take their label from other blocks outside; where none of those is decided,
+    the article is the whole main text.
+    """
     parts: list[Part] = []
     found = [(b, t) for b in blocks_of(page or "", parts) if (t := b.text())]
     place_parts(parts, found)
-    if any(b.place for b, _ in found):
-        return "\n".join(t for b, t in found if b.place)
     known = knows_language(found)
-    labels = [b.place if b.place is False else _by_words(t, b.linked, known) for b, t in found]
-    return "\n".join(t for (_, t), good in zip(found, inherited(labels)) if good)
+    labels = [_by_words(t, b.linked, known) if b.place is None else b.place for b, t in found]
+    rest = [label for (b, _), label in zip(found, labels) if not b.place]
+    if len(rest) < len(found) and all(label is None for label in rest):
+        rest = [False] * len(rest)
+    good = iter(inherited(rest))
+    return "\n".join(t for b, t in found if b.place or next(good))
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html_column: str = "html") -> DataFrame:
