@@ -2,7 +2,7 @@
 
 Exact patterns find well-formed ones. A character tagger, trained on labelled
 examples set into texts of the corpus, adds those written in other ways, such as
-phone numbers without a country code. It reads overlapping windows around every
+national phone numbers of several countries. It reads overlapping windows around every
 digit and ``@``, without which none of these kinds can be; each character takes
 its label from the window in whose middle it lies best.
 """
@@ -24,7 +24,7 @@ from .tagger import Tagger, char_classes
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 80, 40
 #: Texts of the corpus that serve as background for the labelled examples, and the number of examples.
-SAMPLE_ROWS, EXAMPLES = 200, 3000
+SAMPLE_ROWS, EXAMPLES = 200, 8000
 
 _LOCAL = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,6 +32,26 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNS = re.compile(r"[0-9@]+")
+_NATIONAL = re.compile(r"\(?[0-9]+\)?(?:(?:[ ./-]| - | / )?\(?[0-9]+\)?)*")
+#: How phone numbers are written inside their countries; 9 stands for any digit, 1 for any but zero.
+PHONE_FORMS = (
+    "(199) 199-9999", "199-199-9999", "199.199.9999", "199 199 9999",  # North America
+    "019 19999999", "019/1999999", "0199 1999999", "0199-199999", "(019) 1999999", "01999 199999",  # Germany, Austria
+    "01 99 99 99 99", "01.99.99.99.99", "01-99-99-99-99", "0199999999",  # France, Belgium
+    "019 1999 9999", "01999 199999", "0199 199 9999", "(019) 1999 9999",  # United Kingdom
+    "199 99 99 99", "199 199 999",  # Spain, Poland
+    "01 1999 9999", "019-1999999", "01-19999999", "019 199 99 99",  # Italy, Netherlands, Switzerland
+    "1 (199) 199-99-99", "1 199 199-99-99",  # Russia
+    "01-1999-9999", "019-1999-9999", "199 1999 9999",  # Japan, China
+    "(19) 19999-9999", "(01) 1999 9999", "0199 199 999", "01-199 999 99",  # Brazil, Australia, Sweden
+)
+#: Numbers that aren't phone numbers: counts, dates, times, sums, ranges, versions, book and tax numbers.
+OTHER_FORMS = (
+    "1", "19", "199", "1999", "19999", "199999", "1999999", "19999999", "199999999", "1999999999", "199999999999", "1.9", "19.99", "1.9.9", "19:99", "19:99:99",
+    "1999-09-19", "1999-19-09", "19.09.1999", "09.19.1999", "09/19/1999", "19/09/1999", "1999-09-19 19:99", "19.09.1999 09:99", "1999-1999", "199-199", "19-19",
+    "1,999", "1,999,999", "1.999.999", "1 999", "19 999", "199 999", "1 999 999", "19 999 999", "19.999,99", "999-1-99-199999-9", "199-19-9999", "19-9999999",
+    "19999-9999", "1999 1999", "19, 19, 19", "1999/99", "1999999-99",
+)
 
 
 def _digits(text: str) -> list[int]:
@@ -84,10 +104,13 @@ def _example(kind: int, rng: np.random.Generator) -> str:
     if kind == 3:
         gap = pick("", " ", "-")
         return gap.join(number(4) for _ in range(4))
+    fill = lambda form: "".join(str(rng.integers(c == "1", 10)) if c in "19" else c for c in form)
     if kind == 4:
         area, rest = number(3), f"{number(3)}{pick('-', ' ', '.')}{number(4)}"
-        return pick(f"+{number(1)} ({area}) {rest}", f"({area}) {rest}", f"{area}-{number(3)}-{number(4)}", f"+{number(2)} {area} {number(7)}")
-    return pick(number(int(rng.integers(1, 6))), f"{number(1)}.{number(1)}", f"{number(4)}-{number(2)}-{number(2)}", f"{number(2)}:{number(2)}", f"{number(1)},{number(3)}", name() + number(3), f"@{name()}")
+        abroad = pick(f"+{number(1)} ({area}) {rest}", f"+{number(2)} {area} {number(7)}")
+        # The North American forms differ from other numbers only in the lengths of their groups, so they are shown more often.
+        return abroad if rng.random() < 0.1 else fill(pick(*PHONE_FORMS, *PHONE_FORMS[:4] * 3))
+    return pick(name() + number(3), f"@{name()}") if rng.random() < 0.15 else fill(pick(*OTHER_FORMS))
 
 
 def labelled_windows(texts: list[str], n: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +175,18 @@ def _plausible(kind: str, text: str) -> bool:
         return bool(_IP.fullmatch(text)) and _valid(kind, text)
     if kind == "card":
         return _valid(kind, text)
-    return bool(re.fullmatch(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", text))
+    return 7 <= len(_digits(text)) <= 15 and bool(_NATIONAL.fullmatch(text))
+
+
+def _grown(text: str, start: int, stop: int) -> tuple[int, int]:
+    """A tagged phone number with the digits and the bracket it was cut from."""
+    while 0 < start < stop and text[start - 1] in string.digits and text[start] in string.digits:
+        start -= 1
+    while start < stop < len(text) and text[stop] in string.digits and text[stop - 1] in string.digits:
+        stop += 1
+    if start and text[start - 1] == "(" and ")" in text[start:stop]:
+        start -= 1
+    return start, stop
 
 
 def personal_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
@@ -162,11 +196,15 @@ def personal_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int
         spans = well_formed(text)
         if extra:
             taken = np.zeros(len(text), dtype=bool)
-            for _, start, stop in spans:
+            for kind, start, stop in spans:
                 taken[start:stop] = True
+                if kind == "ip" and re.match(r"\.[0-9]", text[stop:stop + 2]):
+                    taken[start:stop] = False  # five groups and more are no address, but can be a phone number
             for kind, start, stop in extra:
                 piece = text[start:stop]
                 start, stop = start + len(piece) - len(piece.lstrip()), stop - len(piece) + len(piece.rstrip())
+                if kind == "phone":
+                    start, stop = _grown(text, start, stop)
                 if start < stop and not taken[start:stop].any() and _plausible(kind, text[start:stop]):
                     spans.append((kind, start, stop))
         results.append(sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]))))

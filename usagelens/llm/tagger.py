@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 
 #: Characters with a class of their own; other ones are digits, capitals, small letters, white space or the rest.
-PUNCTUATION = "@.-+()_/:%,;=#*'\""
-N_CLASSES = 5 + len(PUNCTUATION)
+#: The zero is among them because it opens many national phone numbers and few other ones.
+SINGLE = "@.-+()_/:%,;=#*'\"0"
+N_CLASSES = 5 + len(SINGLE)
 _CLASS = np.full(128, 4, dtype=np.uint8)
 _CLASS[48:58], _CLASS[65:91], _CLASS[97:123] = 0, 1, 2
 _CLASS[[9, 10, 11, 12, 13, 32]] = 3
-_CLASS[[ord(c) for c in PUNCTUATION]] = np.arange(5, N_CLASSES)
+_CLASS[[ord(c) for c in SINGLE]] = np.arange(5, N_CLASSES)
 
 
 def char_classes(text: str) -> np.ndarray:
@@ -122,7 +123,7 @@ class Tagger:
         self.back.backward(x[:, ::-1], hidden[::-1, :, size:], into)
         return {k: v / n for k, v in into.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 400, batch: int = 48, rate: float = 0.02, seed: int = 5) -> "Tagger":
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 700, batch: int = 48, rate: float = 0.02, seed: int = 5) -> "Tagger":
         """Adam over random batches of the labelled windows."""
         rng = np.random.default_rng(seed)
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
