@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter
 
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,3 +122,66 @@ def near_duplicates(docs, width):
     for i, (doc_id, _) in enumerate(docs):
         smallest[root(i)] = min(smallest.get(root(i), doc_id), doc_id)
     return [(doc_id, len(sets[i]), smallest[root(i)]) for i, (doc_id, _) in enumerate(docs)]
+
+
+def draw(docs, target, longest, buckets, percent, min_words, seed):
+    """doc_id, words, features, weight, score and rank of an importance draw over n-grams of whole texts."""
+
+    def features(text):
+        w = plain_words(text)
+        return len(w), [zlib.crc32(" ".join(w[i:i + n]).encode()) % buckets for n in range(1, longest + 1) for i in range(len(w) - n + 1)]
+
+    counted = [(doc_id, *features(text)) for doc_id, text in docs]
+    corpus = Counter(b for _, _, found in counted for b in found)
+    wanted = Counter(b for text in target for b in features(text)[1])
+    n, m = corpus.total() + buckets, wanted.total() + buckets
+    gain = {b: math.floor(1000 * math.log((wanted[b] + 1) * n / ((corpus[b] + 1) * m))) for b in corpus}
+    rows = []
+    for doc_id, n_words, found in counted:
+        h = int(sha256(f"{seed}:{'' if doc_id is None else doc_id}")[:8], 16)
+        noise = math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        weight = sum(gain[b] for b in found)
+        rows.append([doc_id, n_words, len(found), weight, weight + noise, None])
+    able = sorted((r for r in rows if r[1] >= min_words), key=lambda r: (-r[4], r[0] is None, r[0]))
+    for rank, row in enumerate(able[:len(able) * percent // 100], 1):
+        row[5] = rank
+    return [tuple(r) for r in rows]
+
+
+def merkle(leaves):
+    """Root and, per leaf, the siblings before and after it on each level; runs of three nodes have a parent."""
+    ways, places, nodes = [[] for _ in leaves], list(range(len(leaves))), leaves
+    while len(nodes) > 1:
+        for way, place in zip(ways, places):
+            first = place - place % 3
+            way.append((nodes[first:place], nodes[place + 1:first + 3]))
+        places = [p // 3 for p in places]
+        nodes = [sha256("".join(nodes[i:i + 3])) for i in range(0, len(nodes), 3)]
+    return nodes[0], ways
+
+
+def proofs(rows):
+    """Leaf, subroot, root, proof and folded root of (id, group, leaf, arrived leaf) rows."""
+    first = lambda v: (v is not None, v)
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[1], []).append(row)
+    names = sorted(groups, key=first)
+    members = [sorted(groups[name], key=lambda r: (first(r[0]), r[2])) for name in names]
+    trees = [merkle([r[2] for r in rs]) for rs in members]
+    root, upper = merkle([subroot for subroot, _ in trees])
+    for rs, (subroot, ways), above in zip(members, trees, upper):
+        for (row_id, _, leaf, arrived), way in zip(rs, ways):
+            node = arrived or leaf
+            for before, after in way + above:
+                node = sha256("".join([*before, node, *after]))
+            yield row_id, leaf, subroot, root, sha256("".join(s for before, after in way + above for s in before + after)), node, node == root
+
+
+def nearest(vectors, asked, k, scale=256):
+    """Query, rank, id and score of each asked vector's best others by inner product."""
+    usable = [(i, [math.floor(scale * x) for x in v]) for i, v in vectors if i is not None and v and all(x is not None and math.isfinite(x) for x in v)]
+    for place, (query, q) in enumerate(usable):
+        if asked(query):
+            scored = sorted((-sum(a * b for a, b in zip(q, v)), i) for other, (i, v) in enumerate(usable) if other != place)
+            yield from ((query, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1))

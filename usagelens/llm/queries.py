@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, decontamination, extraction, licenses, mixing, near_duplicates, personal_data, quality, url_filters, warc
+from . import (
+    credentials, decontamination, extraction, licenses, merkle, mixing, near_duplicates, personal_data, quality, resampling, url_filters,
+    vector_search, warc,
+)
 from .store import scratch_path
 
 
@@ -100,3 +103,25 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     exact = F.filter("spans", lambda s: s["exact"])
     counts = [_count(exact, kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, _digest(_listed(exact)).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark by single words, and its rank if it is drawn."""
+    drawn = resampling.resample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), resampling.Features(longest=1))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in the corpus manifest, checked after half of the texts lost their line breaks."""
+    documents = _table(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.row_digest([*fields, F.col("text")])
+    without_breaks = merkle.row_digest([*fields, F.replace("text", F.lit("\n"), F.lit(""))])
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    proved = merkle.prove_rows(documents, "doc_id", "source", leaf, F.when(lost, without_breaks))
+    return proved.withColumnRenamed("proof", "proof_sha256")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector the five others with the largest inner product."""
+    return vector_search.search_top_k(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
