@@ -7,12 +7,14 @@ report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .layers import UsageLayers, stored_gold, stored_silver
 from .operators.bronze import loaded_rows, tables_source, to_bronze
-from .plans import analytics, audits, checks, kpis, storage
+from .plans import analytics, audits, checks, folders, kpis, names, publishing, redeliveries, storage
 from .sources.tables import DeliveredTables
 from .workspace import workspace
 
@@ -312,3 +314,37 @@ def lab_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_path_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.report_path_moves(_gold(spark, data_dir))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that re-sent extracts added, removed or changed."""
+    return redeliveries.redelivery_changes(stored_silver(spark, data_dir, keep=["file_id", "delivered_at"]))
+
+
+def folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folders.folder_usage(_gold(spark, data_dir))
+
+
+def report_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.report_name_mapping(_gold(spark, data_dir))
+
+
+def report_server_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.report_server_time(stored_silver(spark, data_dir))
+
+
+def pseudonymize_summary(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Store a copy of the summary with pseudonyms for account names; return it.
+
+    The secret comes from the environment variable ``USAGELENS_SECRET`` unless
+    the caller passes one.
+    """
+    shared = names.pseudonymize_summary(_gold(spark, data_dir), secret or os.environ["USAGELENS_SECRET"])
+    path = workspace(spark, data_dir, "shared-summary", fresh=True)
+    storage.write_layer(shared, path)
+    return spark.read.schema(shared.schema).parquet(path)
+
+
+def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all dashboard datasets of the current summary together; return their row counts."""
+    return publishing.publish_datasets(_gold(spark, data_dir), workspace(spark, data_dir, "dashboards"))

@@ -218,6 +218,29 @@ def heaviest_reports_by_lab(gold: DataFrame, n: int = DEFAULT_TOP_N) -> DataFram
     )
 
 
+def report_server_time(silver: DataFrame) -> DataFrame:
+    """Total run time of each report in each lab with its components, from clean rows; most time first.
+
+    A row adds its account's executions times the report's average time. Rows
+    that lack either add nothing.
+    """
+
+    def total(column: str, name: str) -> Column:
+        return F.sum(F.col("UserExecCount") * F.col(column)).alias(name)
+
+    return (
+        silver.groupBy("ReportName", "Entity")
+        .agg(
+            F.sum("UserExecCount").alias("Total_Executions"),
+            total("Avg_TotalDuration_Sec", "Total_Duration_Sec"),
+            total("Avg_DataRetrieval_Sec", "DataRetrieval_Sec"),
+            total("Avg_Processing_Sec", "Processing_Sec"),
+            total("Avg_Rendering_Sec", "Rendering_Sec"),
+        )
+        .orderBy(*desc("Total_Duration_Sec"), *asc("ReportName", "Entity"))
+    )
+
+
 # Time components of a report's duration, as (label, Gold column).
 DURATION_COMPONENTS = [
     ("DataRetrieval", "Avg_DataRetrieval_Sec"),
