@@ -12,7 +12,7 @@ from usagelens.functions.numbers import rounded_mean
 from usagelens.layers import stored_gold
 from usagelens.plans import storage
 from usagelens.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_MONTH
-from usagelens.sources.ingest import ingest_files
+from usagelens.sources.ingest import ingest_files, store_load
 from usagelens.sources.workbooks import parse_workbook
 from usagelens.streaming.file_ingest import read_streamed_bronze, start_file_ingest
 
@@ -42,6 +42,32 @@ def test_files_with_hidden_names_are_loaded(spark, scratch):
     assert {r.file_name: r.rows for r in result.report.collect()} == {"_Stats-Alpha.csv": 2, "Stats-Beta.csv": 1}
 
 
+def test_cells_beyond_the_header_are_kept_and_counted(spark, scratch):
+    long = line("Alpha").replace("\n", ',"left, over",x\n')
+    commas, short = line("Alpha").replace("\n", ",,\n"), "Alpha,June 2025\n"
+    quoted = '"Al,pha ""1""",' + line("").split(",", 1)[1].replace("\n", ",y\n")
+    for name in ("Stats-Alpha.csv", "_Stats-Alpha.csv"):
+        write(os.path.join(scratch, "June", name), HEADER + "\n" + long + line("Alpha") + commas + short + quoted)
+    wrapped = ['"' + row.replace("\n", "").replace(",", "\t") + '"\n' for row in (HEADER, line("Beta"), line("Beta") + ",over")]
+    write(os.path.join(scratch, "June", "Stats-Beta.csv"), "".join(wrapped))
+    heading = HEADER.split(",")
+    write(os.path.join(scratch, "June", "Book-Gamma.xlsx"), tiny_workbook("Gamma", [heading, ["Gamma"] * 15 + ["over", 7], ["Gamma"]]))
+    result = ingest_files(spark, scratch, ["June"])
+    stored = store_load(result, scratch + "/raw", scratch + "/report")
+    kept = sorted((r.file_name, r.surplus_cells) for r in stored.where("surplus_cells is not null").collect())
+    alpha = ['"left, over",x', "y"]
+    in_csv = [(name, cells) for name in ("Stats-Alpha.csv", "_Stats-Alpha.csv") for cells in alpha]
+    assert kept == sorted([("Book-Gamma.xlsx", "over,7"), ("Stats-Beta.csv", "over"), *in_csv])
+    report = {r.file_name: (r.rows, r.overlong_lines) for r in spark.read.parquet(scratch + "/report").collect()}
+    assert report == {"Stats-Alpha.csv": (5, 2), "_Stats-Alpha.csv": (5, 2), "Stats-Beta.csv": (2, 1), "Book-Gamma.xlsx": (2, 1)}
+
+
+def test_a_sheet_without_a_name_stands_for_no_lab(spark, scratch):
+    write(os.path.join(scratch, "June", "Book-Delta.xlsx"), tiny_workbook("", [HEADER.split(","), ["Delta"]]))
+    row = ingest_files(spark, scratch, ["June"]).bronze.first()
+    assert (row.Entity, row.sheet, row._source_lab) == ("Delta", None, None)
+
+
 def test_damaged_workbooks_of_any_size_are_reported_and_not_loaded(spark, scratch):
     heading = HEADER.split(",")
     noise = [[os.urandom(40).hex()] * 15 for _ in range(3000)]
