@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .layers import UsageLayers, stored_gold, stored_silver
+from .layers import UsageLayers, input_version, stored_gold, stored_silver
 from .operators.bronze import loaded_rows, tables_source, to_bronze
 from .plans import analytics, audits, checks, folders, kpis, names, publishing, redeliveries, storage
+from .sources.files import folder_versions
+from .sources.ingest import NoInputError, ingest_files
 from .sources.tables import DeliveredTables
 from .workspace import workspace
 
@@ -280,22 +282,50 @@ def report_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored layers
 
 
-def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store all three layers in the shared folder; return the stored summary."""
+def _refreshed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The delivered tables change as a whole, so their files' sizes and times tell whether to load them again."""
     source = tables_source(DeliveredTables.load(spark, data_dir))
-    gold, _ = storage.refresh_layers(spark, source, workspace(spark, data_dir, "layers"))
-    return gold
+    versions = {storage.ALL_BATCHES: input_version(spark, data_dir)}
+    return storage.refresh_layers(spark, source, workspace(spark, data_dir, "layers"), versions=versions)
+
+
+def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all three stored layers up to date in the shared folder; return the stored summary."""
+    return _refreshed(spark, data_dir)[0]
+
+
+def refresh_from_folders(spark: SparkSession, base: str, batches: list[str], root: str) -> DataFrame:
+    """Bring the layers stored under ``root`` up to date with the files in batch folders; return the stored summary.
+
+    Only batches whose files changed are loaded. Fails when nothing was stored
+    yet and no file can be loaded.
+    """
+    versions = folder_versions(spark, base, batches)
+
+    def source(changed: list[str]) -> DataFrame:
+        return ingest_files(spark, base, changed, require_input=len(changed) == len(versions)).bronze
+
+    if not versions:
+        raise NoInputError(f"no files in {batches} under {base}")
+    return storage.refresh_layers(spark, source, root, versions=versions)[0]
+
+
+def reload_batches(spark: SparkSession, data_dir: str, bronze_path: str, batches: list[str]) -> DataFrame:
+    """Replace the chosen batches of a stored raw table; store a report on their files beside it, return the table."""
+    tables = DeliveredTables.load(spark, data_dir)
+    table = storage.reload_batches(spark, tables_source(tables), bronze_path, batches)
+    report = checks.file_load_report(tables.extract_files, tables.batches, tables.usage_extract)
+    storage.write_layer(report.where(F.col("batch").isin(list(batches))), f"{bronze_path.rstrip('/')}-load-report")
+    return table
 
 
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of each stored layer, read back from the stored tables.
 
-    Uses the same stored layers as ``refresh_layers``: a first run stores them
-    (counting rows while writing), later runs on unchanged input reuse them.
+    Uses the same stored layers as ``refresh_layers``: a first run stores them,
+    later runs on unchanged input reuse them.
     """
-    source = tables_source(DeliveredTables.load(spark, data_dir))
-    _, profile = storage.refresh_layers(spark, source, workspace(spark, data_dir, "layers"))
-    return profile.select("layer", "row_count", "column_count")
+    return _refreshed(spark, data_dir)[1].select("layer", "row_count", "column_count")
 
 
 def merge_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
