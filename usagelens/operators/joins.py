@@ -1,12 +1,10 @@
-"""Join helpers that keep broadcasts behind a proven size bound.
+"""A join helper for small tables whose size Spark can't know.
 
-Two cases occur. A side read from a small delivered table (the file
-manifest, the batch configuration) is counted first and broadcast only below a
-row limit (``small_side``). Any other derived side is joined plainly: adaptive
-query execution measures it after its shuffle and switches to a broadcast join
-only when the measured size is below its threshold, so no derived side is
-computed twice just to be counted. Single figures (a global total, the list
-of months) enter as scalar subqueries rather than joins.
+Tables read from files are joined plainly: Spark knows their size and broadcasts
+them while they are small, and adaptive execution measures all others after
+their shuffle. Rows made on the driver, such as a file listing, carry no size;
+they are counted before they are marked for broadcast. Single figures (a global
+total, the list of months) enter as scalar subqueries rather than joins.
 """
 
 from __future__ import annotations
@@ -14,17 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every executor.
-# Manifest-like tables (files, batches, ranked reports) sit far below it.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest number of rows that may be shipped to every executor: some 20 MB of file paths and times.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
 
     The count reads at most ``max_rows + 1`` rows. A larger side is returned
-    unchanged, so the join falls back to a shuffle join (and AQE may still
-    convert it at run time from measured sizes).
+    unchanged, so the join shuffles.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

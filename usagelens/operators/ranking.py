@@ -41,10 +41,22 @@ def top_n_per_group(df: DataFrame, group: list[str], measure: str, n: int, rank_
     return rank_by(df, measure, rank_col, group).where(F.col(rank_col) <= n)
 
 
-def keep_ranked(detail: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
-    """Attach each ranked key's rank to its detail rows (inner join on ``key``).
+# Ranked keys that a filter of the scan may list; more are joined.
+FEW_KEYS = 1000
 
-    The ranked side holds only rows that passed a rank cut-off; adaptive
-    execution broadcasts it once its measured size is known.
+
+def keep_ranked(rows: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
+    """The rows of ranked keys with each key's rank.
+
+    ``ranked`` has two columns, ``key`` and the rank, and holds the keys that
+    passed a rank cut-off, usually a handful. It is computed at once; up to
+    ``FEW_KEYS`` keys then filter the scan, so other rows are neither read nor
+    shuffled. Ties can leave more, which are joined.
     """
-    return detail.join(ranked, key, "inner")
+    few = ranked.limit(FEW_KEYS + 1).collect()
+    if len(few) > FEW_KEYS:
+        return rows.join(ranked, key)
+    (rank,) = (c for c in ranked.columns if c != key)
+    ranks = F.create_map(*[F.lit(value) for row in few for value in (row[key], row[rank])])
+    kept = rows.where(F.col(key).isin([row[key] for row in few]))
+    return kept.withColumn(rank, F.try_element_at(ranks, F.col(key)) if few else F.lit(None).cast("bigint"))

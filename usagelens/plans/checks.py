@@ -23,7 +23,6 @@ from ..functions.files import (
 )
 from ..functions.months import batch_month_number, is_valid_month
 from ..functions.numbers import parse_failed
-from ..operators.joins import small_side
 from ..operators.ranking import asc
 from ..schema import EXTRACT_COLUMNS, INTEGER_COLUMNS, NOTES_COLUMN, NUMERIC_COLUMNS
 from ..sources.manifest import (
@@ -300,7 +299,7 @@ def file_labs(files: DataFrame, usage_extract: DataFrame) -> DataFrame:
     plain = files.where(~wb).select(
         "file_id", F.lit(None).cast("string").alias("sheet"), lab_from_filename("file_name").alias("lab")
     )
-    wb_ids = small_side(files.where(wb).select("file_id"))
+    wb_ids = files.where(wb).select("file_id")
     sheets = usage_extract.select("file_id", "sheet").join(wb_ids, "file_id").distinct()
     return plain.unionByName(sheets.select("file_id", "sheet", lab_from_filename("sheet").alias("lab"))).orderBy(
         *asc("file_id", "sheet")

@@ -142,27 +142,13 @@ def heaviest_reports_detail(gold: DataFrame, n: int = DEFAULT_TOP_N) -> DataFram
     counts; ``global_rank`` is its ``RANK()`` by that figure, and every report
     tied at ``n`` is kept.
     """
-    detail = (
-        named_reports(gold)
-        .groupBy("ReportName", "Entity", "UserName_Clean")
-        .agg(*_size_profile())
-    )
-    figures = detail.groupBy("ReportName").agg(mean_of("Avg_Byte_Count", scale=0).alias("_figure"))
-    ranked = rank_by(figures, "_figure", "global_rank").where(F.col("global_rank") <= n).select(
-        "ReportName", "global_rank"
-    )
-    return (
-        keep_ranked(detail, ranked, "ReportName")
-        .select(
-            "ReportName",
-            "Entity",
-            "UserName_Clean",
-            "Avg_Row_Count",
-            "Avg_Byte_Count",
-            "Total_Executions",
-            "global_rank",
-        )
-        .orderBy(*asc("global_rank"), *desc("Avg_Byte_Count"), *asc("ReportName", "Entity", "UserName_Clean"))
+    named, keys = named_reports(gold), ["ReportName", "Entity", "UserName_Clean"]
+    bytes_of_users = named.groupBy(*keys).agg(rounded_mean("Avg_Byte_Count", 0).alias("Avg_Byte_Count"))
+    figures = bytes_of_users.groupBy("ReportName").agg(mean_of("Avg_Byte_Count", scale=0).alias("_figure"))
+    ranked = rank_by(figures, "_figure", "global_rank").where(F.col("global_rank") <= n).select("ReportName", "global_rank")
+    detail = keep_ranked(named, ranked, "ReportName").groupBy(*keys, "global_rank").agg(*_size_profile())
+    return detail.select(*keys, "Avg_Row_Count", "Avg_Byte_Count", "Total_Executions", "global_rank").orderBy(
+        *asc("global_rank"), *desc("Avg_Byte_Count"), *asc("ReportName", "Entity", "UserName_Clean")
     )
 
 
@@ -321,73 +307,79 @@ def monthly_trend_by_lab(gold: DataFrame) -> DataFrame:
     ).orderBy(*asc("Entity", "Month"))
 
 
-def _filter_matches(gold: DataFrame, filters: DataFrame) -> DataFrame:
-    """(filter_id, Gold row) pairs for filters with at least one non-empty list.
+# Groups in which distinct values are numbered side by side; each has bitmaps of its own.
+_NUMBERED_GROUPS = 32
 
-    Each filter is joined on one of its non-empty lists (labs first, then
-    reports, then users) as an equi-join, and the other lists are applied as
-    predicates, so no filter is ever paired with every Gold row.
-    """
-    def dedup(c: str) -> Column:
-        return F.array_distinct(F.coalesce(F.col(c), F.array().cast("array<string>")))
-
-    f = filters.select(
-        "filter_id",
-        dedup("labs").alias("labs"),
-        dedup("reports").alias("reports"),
-        dedup("users").alias("users"),
-    )
-    has = {c: F.size(c) > 0 for c in ("labs", "reports", "users")}
+_SUMMARY_COLUMNS = ["Total_Executions", "Total_Unique_Reports", "Total_Active_Users", "Total_Labs"]
 
-    def other_ok(c: str, gold_col: str) -> Column:
-        return (F.size(c) == 0) | F.coalesce(F.array_contains(c, F.col(gold_col)), F.lit(False))
 
-    routes = [
-        ("labs", "Entity", has["labs"]),
-        ("reports", "ReportName", ~has["labs"] & has["reports"]),
-        ("users", "UserName_Clean", ~has["labs"] & ~has["reports"] & has["users"]),
-    ]
-    parts = []
-    for list_col, gold_col, route in routes:
-        keyed = f.where(route).select(
-            "filter_id", "labs", "reports", "users", F.explode(list_col).alias("_key")
-        )
-        joined = gold.join(keyed, gold[gold_col] == keyed["_key"], "inner")
-        joined = joined.where(
-            other_ok("labs", "Entity") & other_ok("reports", "ReportName") & other_ok("users", "UserName_Clean")
-        )
-        parts.append(joined.select("filter_id", "Entity", "ReportName", "UserName_Clean", "IsSystemAccount", "Total_Executions"))
-    return union_by_name(parts)
+def _distinct_in_labs(chosen: DataFrame, pairs: DataFrame, value: str, name: str) -> DataFrame:
+    """Per selection the exact number of distinct values in its labs.
+
+    ``chosen`` has a row per ``selection`` and ``Entity``, ``pairs`` one per lab
+    and value. Each lab's values become bitmaps, which selections combine, so no
+    value is repeated for the selections that include it.
+    """
+    grouped = pairs.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(_NUMBERED_GROUPS)))
+    numbered = grouped.withColumn("_number", F.dense_rank().over(Window.partitionBy("_part").orderBy(value)))
+    piece = ["_part", F.bitmap_bucket_number("_number").alias("_piece")]
+    bits = numbered.groupBy("Entity", *piece).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_number")).alias("_bits"))
+    merged = chosen.join(bits, "Entity").groupBy("selection", "_part", "_piece").agg(F.bitmap_or_agg("_bits").alias("_bits"))
+    return merged.groupBy("selection").agg(F.sum(F.bitmap_count("_bits")).alias(name))
+
+
+def _figures_of_labs(gold: DataFrame, selections: DataFrame) -> DataFrame:
+    """Headline figures of selections that name labs only."""
+    chosen = selections.select("selection", F.explode("labs").alias("Entity"))
+    by_lab = gold.where(F.col("Entity").isNotNull()).groupBy("Entity").agg(executions())
+    totals = chosen.join(by_lab, "Entity").groupBy("selection").agg(executions(), F.count("*").alias("Total_Labs"))
+    reports = gold.where("ReportName is not null").select("Entity", "ReportName").distinct()
+    people = humans_only(gold).where("UserName_Clean is not null").select("Entity", "UserName_Clean").distinct()
+    counted = totals.join(_distinct_in_labs(chosen, reports, "ReportName", "Total_Unique_Reports"), "selection", "left")
+    return counted.join(_distinct_in_labs(chosen, people, "UserName_Clean", "Total_Active_Users"), "selection", "left")
+
+
+def _figures_of_lists(gold: DataFrame, selections: DataFrame, key: str, key_list: str) -> DataFrame:
+    """Headline figures of selections joined on one of their lists; the other lists then apply to what it matched."""
+
+    def allows(values: str, column: str) -> Column:
+        return (F.size(values) == 0) | F.array_contains(values, F.col(column))
+
+    wanted = selections.withColumn(key, F.explode(key_list))
+    met = gold.join(wanted, key).where(allows("labs", "Entity") & allows("reports", "ReportName") & allows("users", "UserName_Clean"))
+    return met.groupBy("selection").agg(
+        executions(), _count_distinct("ReportName", "Total_Unique_Reports"), active_users("Total_Active_Users"), _count_distinct("Entity", "Total_Labs")
+    )
 
 
 def filtered_usage_summary(gold: DataFrame, filters: DataFrame) -> DataFrame:
-    """Headline figures under each saved dashboard filter, one row per filter."""
-    def figures(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            executions(),
-            _count_distinct("ReportName", "Total_Unique_Reports"),
-            active_users("Total_Active_Users"),
-            _count_distinct("Entity", "Total_Labs"),
-        )
+    """Headline figures under each saved dashboard filter, one row per filter.
 
-    restricted = figures(_filter_matches(gold, filters), ["filter_id"])
-    no_restriction = filters.where(
-        F.coalesce(F.size("labs"), F.lit(0)) <= 0
-    ).where(F.coalesce(F.size("reports"), F.lit(0)) <= 0).where(F.coalesce(F.size("users"), F.lit(0)) <= 0)
+    Filters with the same lists are one selection and computed once. A selection
+    meets the summary on its most selective list: accounts, else reports.
+    Selections of labs alone match most rows; they combine totals and bitmaps of
+    whole labs instead.
+    """
+
+    def values(column: str) -> Column:
+        return F.array_sort(F.array_distinct(F.coalesce(F.col(column), F.array().cast("array<string>")))).alias(column)
+
+    lists = ["labs", "reports", "users"]
+    cleaned = filters.select("filter_id", *[values(c) for c in lists])
+    selections = cleaned.groupBy(*lists).agg(F.min("filter_id").alias("selection"))
+    labs, reports, users = (F.size(c) > 0 for c in lists)
+    figures = union_by_name([
+        _figures_of_lists(gold, selections.where(users), "UserName_Clean", "users"),
+        _figures_of_lists(gold, selections.where(~users & reports), "ReportName", "reports"),
+        _figures_of_labs(gold, selections.where(~users & ~reports & labs)),
+    ])
     # Filters without any selection see the whole layer: one scalar subquery
     # (a struct of the headline figures) fills them in, with no join at all.
-    overall = usage_summary(gold)
-    figures_all = overall.select(F.struct(*overall.columns).alias("s")).scalar()
-    unrestricted = no_restriction.select("filter_id", *[figures_all[c].alias(c) for c in overall.columns])
-    by_filter = restricted.unionByName(unrestricted)
-    out = filters.select("filter_id").join(by_filter, "filter_id", "left")
-    return out.select(
-        "filter_id",
-        F.col("Total_Executions").cast("bigint").alias("Total_Executions"),
-        F.coalesce("Total_Unique_Reports", F.lit(0)).cast("bigint").alias("Total_Unique_Reports"),
-        F.coalesce("Total_Active_Users", F.lit(0)).cast("bigint").alias("Total_Active_Users"),
-        F.coalesce("Total_Labs", F.lit(0)).cast("bigint").alias("Total_Labs"),
-    ).orderBy("filter_id")
+    overall = usage_summary(gold).select(F.struct(*_SUMMARY_COLUMNS)).scalar()
+    everything = selections.where(~labs & ~reports & ~users).select("selection", *[overall[c].alias(c) for c in _SUMMARY_COLUMNS])
+    found = selections.join(figures.unionByName(everything), "selection", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in _SUMMARY_COLUMNS[1:]]
+    return cleaned.join(found, lists).select("filter_id", "Total_Executions", *counts).orderBy("filter_id")
 
 
 # Dashboard datasets over the summary layer, by view name.

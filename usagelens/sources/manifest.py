@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.files import file_format, has_loadable_name, header_names
-from ..operators.joins import small_side
 
 STATUS_MISSING_FOLDER = "missing_folder"
 STATUS_NOT_CONFIGURED = "not_configured"
@@ -34,7 +33,7 @@ def file_manifest(files: DataFrame, batches: DataFrame) -> DataFrame:
     configuration or disabled), ``skipped_name`` (extension not accepted),
     ``unreadable`` (no header could be read), else ``loaded``.
     """
-    enabled = small_side(enabled_batches(batches).withColumn("_configured", F.lit(True)))
+    enabled = enabled_batches(batches).withColumn("_configured", F.lit(True))
     m = files.join(enabled, "batch", "left")
     status = (
         F.when(F.col("_configured").isNull(), F.lit(STATUS_NOT_CONFIGURED))
