@@ -2,7 +2,7 @@
 
 Assignments of passwords and tokens, access identifiers and long hex strings are
 reported wherever they stand. Weaker signs (a mixed string, an account name, a
-service address) are reported only where complementary parts of one credential
+service address that needs a login) are reported only where complementary parts of one credential
 occur within reach of each other. That interval join is done as a sweep over
 each document's parts in order, so many parts never form all their pairs.
 """
@@ -26,7 +26,8 @@ MASK = "[SECRET]"
 class Part:
     """A kind of credential part: its role, pattern, and for strong kinds what a match must fulfil.
 
-    ``needs`` lists substrings of which a text must hold one before the pattern is tried.
+    ``needs`` lists substrings of which a text must hold one before the pattern is
+    tried. ``secret`` parts are masked; the others only show whose secret it is.
     """
 
     kind: str
@@ -34,18 +35,23 @@ class Part:
     pattern: str
     strong: bool
     needs: tuple[str, ...] = ()
+    secret: bool = True
 
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED = 12
 
+#: Addresses of databases, queues and file stores, which need a login; ordinary web addresses don't.
+_STORES = r"(?:ftp|mysql|postgres(?:ql)?|mongodb(?:\+srv)?|redis|amqps?|s3)://"
+
 PARTS = (
     Part("assign", "secret", ASSIGNMENT, True, (":", "=")),
     Part("access", "identifier", r"AKIA[A-Z0-9]{14,}", True, ("AKIA",)),
     Part("hex", "secret", r"[0-9a-f]{16,}", True),
     Part("credential", "secret", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}", False),
-    Part("identifier", "identifier", r"""(?i:client|key|account|user)_?(?i:id|name)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.-]{4,}""", False, (":", "=")),
-    Part("endpoint", "endpoint", r"""(?:https?|wss?|ftp|mysql|postgres(?:ql)?|mongodb|redis|amqp|s3)://[^\x00-\x20"'<>]+""", False, ("://",)),
+    Part("identifier", "identifier", r"""(?i:client|key|account|user)_?(?i:id|name)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.-]{4,}""", False, (":", "="), False),
+    Part("endpoint", "endpoint", rf"""(?:{_STORES}|(?:https?|wss?)://(?:[A-Za-z0-9-]+\.)*(?:api|auth|login|oauth|sso|vault)[0-9]*\.)[^\x00-\x20"'<>]*""", False, ("://",), False),
+    Part("login", "secret", r"""[a-z][a-z0-9+.-]*://[^\x00-\x20"'<>:/@]*:[^\x00-\x20"'<>/@]+@[^\x00-\x20"'<>]+""", False, ("://",)),
 )
 _MATCHES = "array<struct<kind:int,nth:int,gap:int,length:int,valid:boolean>>"
 
@@ -98,7 +104,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     swept = swept.withColumn("strong_before", F.max(F.when(strong, F.col("stop"))).over(before))
     swept = swept.withColumn("strong_after", F.min(F.when(strong, F.col("start"))).over(after))
     free = F.coalesce(F.col("strong_before") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("strong_after") >= F.col("stop"), F.lit(True))
-    complemented = F.when(of_role("secret"), near["identifier"] | near["endpoint"]).otherwise(near["secret"])
+    whole = F.col("kind") == [p.kind for p in PARTS].index("login")
+    complemented = F.when(of_role("secret"), whole | near["identifier"] | near["endpoint"]).otherwise(near["secret"])
 
     kind = F.element_at(F.array(*[F.lit(p.kind) for p in PARTS]), F.col("kind") + 1)
     span = F.when(F.col("kind").isNotNull() & (strong | (free & complemented)), F.struct("start", F.col("kind").alias("order"), "stop", kind.alias("kind")))
@@ -119,8 +126,14 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: str = "n_chars") -> DataFrame:
-    """All rows of ``docs`` with secrets in ``text`` masked and ``length``, where present, brought up to date."""
-    found = find_secrets(docs, doc_id, text).where(F.size("spans") > 0)
+    """All rows of ``docs`` with secrets in ``text`` masked and ``length``, where present, brought up to date.
+
+    Account names and addresses beside a secret stay, unless an address holds the
+    password itself. Null and empty texts and all other columns stay as they are;
+    repeated rows are each masked.
+    """
+    hidden = F.filter("spans", lambda s: s["kind"].isin([p.kind for p in PARTS if p.secret]))
+    found = find_secrets(docs, doc_id, text).withColumn("spans", hidden).where(F.size("spans") > 0)
     spans = stored(found.select(F.col("doc_id").alias("key_id"), "key_text", "spans").dropDuplicates(["key_id", "key_text"]), "secret-spans")
     joined = join_by_row(docs, spans, doc_id, text, "left")
     hit = F.col("other.spans").isNotNull()

@@ -38,6 +38,10 @@ ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies menu nav navbar navigation "
     "newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: The same where names run words together, such as ``commentlist`` or ``adslot``.
+_JOINED_NAMES = re.compile(r"comments?(?:area|box|form|list|section|thread|wrap(?:per)?)|disqus|(?:adv?s?|banner)(?:box|by\w+|container|slot|unit|wrap(?:per)?)|side(?:nav|menu)|nav(?:bar|list|menu)\w*|cookie(?:bar|banner|notice)")
+#: How a line on the page's rights begins.
+_RIGHTS = re.compile(r"(?:copyright\W{0,3})?(?:©|\(c\)\s*(?:19|20)\d\d)|copyright\W{0,3}(?:19|20)\d\d", re.IGNORECASE)
 #: Elements that start and end a block; those in CONTAINERS can hold other blocks and are followed to their end.
 CONTAINERS = ASIDE | MAIN | frozenset("body div section form table ul ol dl figure blockquote details fieldset".split())
 BLOCKS = CONTAINERS | frozenset("html head p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption pre hr address figcaption summary legend option".split())
@@ -52,7 +56,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 _LATIN = re.compile("[A-Za-z\u00c0-\u024f]")
 
-MAX_LINKED = 0.3
+MAX_LINKED, ALL_LINKED = 0.3, 0.9
 MIN_WORDS, LONG_WORDS = 10, 25
 LOW_STOP, HIGH_STOP = 0.1, 0.25
 
@@ -86,13 +90,18 @@ class Part:
 
 @dataclass
 class Block:
-    """A block's innermost part, its text pieces, and how many of its characters are linked."""
+    """A block's innermost part, element and list by number, its text pieces, and how many of its characters are linked."""
 
     part: Part | None
-    title: bool = False
+    tag: str = ""
+    in_list: int = 0
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
+    @property
+    def title(self) -> bool:
+        return self.tag == "h1"
+
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
@@ -104,7 +113,7 @@ class Block:
 def blocks_of(page: str, parts: list[Part]) -> Iterator[Block]:
     """The blocks of a page in order; adds the page's parts to ``parts``, outer ones first."""
     open_tags: list[tuple[str, Part | None]] = []
-    names, block, links, at = Counter(), Block(None), 0, 0
+    names, block, links, lists, at = Counter(), Block(None), 0, 0, 0
     while token := _TOKEN.match(page, at):
         at = token.end()
         name = (token[2] or token[5] or "").lower()
@@ -137,18 +146,24 @@ def blocks_of(page: str, parts: list[Part]) -> Iterator[Block]:
                     parts.append(part)
                 open_tags.append((name, part))
                 names[name] += 1
-            block = Block(open_tags[-1][1] if open_tags else None, name == "h1" and not closing)
+            part = around = open_tags[-1][1] if open_tags else None
+            if not closing and name not in CONTAINERS:
+                part = _part(name, token[3] or token[6] or "", around)
+                if part is not around:
+                    parts.append(part)
+            lists += name in ("ul", "ol")
+            block = Block(part, "" if closing else name, lists)
     yield block
 
 
 def _part(name: str, attributes: str, around: Part | None) -> Part | None:
-    """The part a container opens, or the one around it if the container tells nothing; names never decide the body."""
+    """The part an element opens, or the one around it if the element tells nothing; names never decide the body."""
     if name == "body":
         return around
     named = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else set()
     main = name in MAIN or "main" in named
     aside = name != "main" and (name in ASIDE or around is not None and around.aside)
-    doubtful = name != "main" and (name == "form" or bool(named & ASIDE_NAMES))
+    doubtful = name != "main" and (name == "form" or bool(named & ASIDE_NAMES) or any(map(_JOINED_NAMES.fullmatch, named)))
     return Part(around, name, main, aside, doubtful) if main or doubtful or name in ASIDE else around
 
 
@@ -234,6 +249,19 @@ def _by_words(text: str, linked: int, known: bool) -> bool | None:
     return False if stops < LOW_STOP else None
 
 
+def link_lists(found: list[tuple[Block, str]]) -> set[int]:
+    """Numbers of the blocks in lists of two or more items that hold nothing but links."""
+    listed, run = set(), []
+    for i, (block, text) in enumerate([*found, (Block(None), "")]):
+        if block.tag == "li" and (not run or found[run[-1]][0].in_list == block.in_list):
+            run.append(i)
+            continue
+        if len(run) > 1 and all(found[k][0].linked >= ALL_LINKED * len(found[k][1]) for k in run):
+            listed.update(run)
+        run = [i] if block.tag == "li" else []
+    return listed
+
+
 def inherited(labels: list[bool | None]) -> list[bool]:
     """The second pass: open labels take the nearest decided one, on a tie the earlier; all open means main text."""
     before, after, last = [], [], None
@@ -254,11 +282,14 @@ def main_text(page: str | None) -> str:
 
     An article's end parts it from what stands around, so short blocks outside
     take their label from other blocks outside; where none of those is decided,
-    the article is the whole main text.
+    the article is the whole main text. Lists of links and short lines on the
+    page's rights aren't main text, not even in an article.
     """
     parts: list[Part] = []
     found = [(b, t) for b in blocks_of(page or "", parts) if (t := b.text())]
     place_parts(parts, found)
+    links = link_lists(found)
+    found = [(b, t) for i, (b, t) in enumerate(found) if i not in links and not (_RIGHTS.match(t) and len(t.split()) < LONG_WORDS)]
     known = knows_language(found)
     labels = [_by_words(t, b.linked, known) if b.place is None else b.place for b, t in found]
     rest = [label for (b, _), label in zip(found, labels) if not b.place]

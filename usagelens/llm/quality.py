@@ -18,6 +18,8 @@ from .text import SPACES, add_up, let, window, window_starts, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+#: A row of a table, or a line of source code by its start, indent or end.
+LAID_OUT = r"^\s*+\|.*\|\s*$|^\s*+(?:#include|#define|//|/\*|(?:def|class|import|from|return|for|while|if)\b.*[:;)]\s*$)|^(?:\t| {4})|[;{}]\s*$"
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ def text_counts(text: Column) -> Column:
         repeated = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered(h)).otherwise(F.lit(0).cast("long")))
         return F.struct(F.size(w).cast("long").alias("n_words"), repeated.alias("n_repeat_words"))
 
-    of_lines = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct")))
+    of_lines = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct"),
+        F.size(F.filter(x, lambda line: line.rlike(LAID_OUT))).cast("long").alias("laid_out")))
     of_letters = let(
         F.translate(text, " \t\n\x0b\f\r", ""),
         lambda x: F.struct(F.length(x).cast("long").alias("chars"), F.octet_length(x).cast("long").alias("bytes")),
@@ -77,6 +80,7 @@ def text_counts(text: Column) -> Column:
             (in_lines["n"] - in_lines["distinct"]).alias("n_dup_lines"),
             in_words["n_repeat_words"].alias("n_repeat_words"),
             in_lines["n"].alias("n_lines"),
+            in_lines["laid_out"].alias("n_laid_out_lines"),
             letters["bytes"].alias("word_bytes"),
         )
 
@@ -93,15 +97,17 @@ def rule_failed(counts: Column, limits: QualityLimits) -> Column:
 
     Scripts of three and more bytes a character, such as Chinese or Thai, don't
     part words by spaces or write few signs a word, so word length doesn't judge them.
+    Source code and tables are full of symbols and repeated lines by nature; where
+    they make up most lines, only the base rules judge a text.
     """
     n_words, chars = counts["n_words"], counts["word_chars"]
     odd_length = (chars < limits.min_word_length * n_words) | (chars > limits.max_word_length * n_words)
-    return (
-        base_rule_failed(counts, limits)
-        | (100 * counts["n_symbols"] > limits.max_symbols_per_100_words * n_words)
+    no_prose = (
+        (100 * counts["n_symbols"] > limits.max_symbols_per_100_words * n_words)
         | (100 * counts["n_dup_lines"] > limits.max_repeated_lines_percent * counts["n_lines"])
         | (odd_length & (counts["word_bytes"] <= 2 * chars))
     )
+    return base_rule_failed(counts, limits) | (no_prose & (2 * counts["n_laid_out_lines"] <= counts["n_lines"]))
 
 
 def _text_failed(text: Column, limits: QualityLimits) -> Column:
@@ -139,8 +145,9 @@ def judge_documents(
     """Per document: its id, the counts, ``base_failed``, ``failed``, the host's rate and ``kept``.
 
     ``base_failed`` is the verdict of the base rules alone; ``failed`` that of all
-    rules, which the hosts' rates and ``kept`` follow. Null and empty texts have no words and fail. Repeated rows are judged one
-    by one, an empty table gives an empty result, and other columns are ignored.
+    rules, which the hosts' rates and ``kept`` follow. Null and empty texts have no
+    words and fail. Repeated rows are judged one by one, an empty table gives an
+    empty result, and other columns are ignored.
     """
     counted = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("doc_host"), text_counts(F.col(text)).alias("counts"))
     counted = stored(counted, "quality-counts")
@@ -154,6 +161,8 @@ def judge_documents(
 def keep_good_documents(docs: DataFrame, host: str = "source", text: str = "text", limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that pass the rules and whose host is not condemned.
 
+    Null and empty texts go. Repeated rows stay or go together.
+
     Counting costs far more than storing, so the documents are stored with their
     verdicts, and neither the hosts' rates nor the result count words again.
     """
