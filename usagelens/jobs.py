@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .layers import UsageLayers, input_version, stored_gold, stored_silver
 from .operators.bronze import loaded_rows, tables_source, to_bronze
-from .plans import analytics, audits, checks, folders, kpis, names, publishing, redeliveries, storage
+from .plans import analytics, audits, checks, folders, kpis, names, publishing, quarantine, redeliveries, storage
 from .sources.files import folder_versions
 from .sources.ingest import NoInputError, ingest_files
 from .sources.tables import DeliveredTables
@@ -378,3 +378,18 @@ def pseudonymize_summary(spark: SparkSession, data_dir: str, secret: str | None
 def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all dashboard datasets of the current summary together; return their row counts."""
     return publishing.publish_datasets(_gold(spark, data_dir), workspace(spark, data_dir, "dashboards"))
+
+
+def lab_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.lab_speed_comparison(_gold(spark, data_dir))
+
+
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store loaded rows as a clean table and a quarantine, each row in one of them; return the quarantine."""
+    tables = DeliveredTables.load(spark, data_dir)
+    judged = quarantine.with_reasons(loaded_rows(tables))
+    quarantined = quarantine.quarantined_rows(judged, tables.usage_extract.columns)
+    accepted_path, path = (workspace(spark, data_dir, purpose) for purpose in ("accepted-rows", "quarantined-rows"))
+    storage.write_layer(quarantine.accepted_rows(judged), accepted_path)
+    storage.write_layer(quarantined, path)
+    return spark.read.schema(quarantined.schema).parquet(path)
