@@ -24,6 +24,7 @@ from ..schema import (
 )
 from ..sources.manifest import loaded_files
 from ..sources.tables import DeliveredTables
+from .joins import small_side
 
 # A workbook cell holding a date-time, as the extract table records it.
 WORKBOOK_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -53,13 +54,13 @@ def source_lab(file_name: Column, sheet: Column, is_workbook: Column) -> Column:
 def loaded_rows(tables: DeliveredTables, batch_names: list[str] | None = None) -> DataFrame:
     """Extract rows of loaded files joined to their file's manifest entry.
 
-    The manifest side has one row per file. Spark broadcasts it while the table
-    it comes from is small; otherwise the join shuffles on ``file_id``.
+    The manifest side has one row per file and is broadcast after a row-count
+    check; a larger one makes the join shuffle on ``file_id``.
     """
     files = loaded_files(tables.extract_files, tables.batches, batch_names).select(
         "file_id", "batch", "file_name", "format", "delivered_at"
     )
-    return tables.usage_extract.join(files, "file_id")
+    return tables.usage_extract.join(small_side(files), "file_id")
 
 
 def to_bronze(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:

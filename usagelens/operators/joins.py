@@ -1,10 +1,12 @@
 """A join helper for small tables whose size Spark can't know.
 
 Tables read from files are joined plainly: Spark knows their size and broadcasts
-them while they are small, and adaptive execution measures all others after
-their shuffle. Rows made on the driver, such as a file listing, carry no size;
-they are counted before they are marked for broadcast. Single figures (a global
-total, the list of months) enter as scalar subqueries rather than joins.
+them while they are small, and adaptive execution measures others after their
+shuffle. Two kinds of small table look large to Spark: a file listing made on
+the driver carries no size, and a manifest joined from two tables is taken for
+their product. These are counted before they are marked for broadcast, which
+spares the large side a shuffle. Single figures (a global total, the list of
+months) enter as scalar subqueries rather than joins.
 """
 
 from __future__ import annotations
