@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .layers import UsageLayers, input_version, stored_gold, stored_silver
 from .operators.bronze import loaded_rows, tables_source, to_bronze
-from .plans import analytics, audits, checks, folders, kpis, names, publishing, quarantine, redeliveries, storage
+from .plans import analytics, audits, checks, folders, kpis, names, publishing, quarantine, recommendations, redeliveries, retention, storage
 from .sources.files import folder_versions
 from .sources.ingest import NoInputError, ingest_files
 from .sources.tables import DeliveredTables
@@ -282,16 +282,30 @@ def report_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored layers
 
 
-def _refreshed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _refreshed(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The delivered tables change as a whole, so their files' sizes and times tell whether to load them again."""
     source = tables_source(DeliveredTables.load(spark, data_dir))
     versions = {storage.ALL_BATCHES: input_version(spark, data_dir)}
-    return storage.refresh_layers(spark, source, workspace(spark, data_dir, "layers"), versions=versions)
+    return storage.refresh_layers(spark, source, root or workspace(spark, data_dir, "layers"), versions=versions)
 
 
-def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring all three stored layers up to date in the shared folder; return the stored summary."""
-    return _refreshed(spark, data_dir)[0]
+def refresh_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring all three stored layers up to date, in the shared folder unless ``root`` names another; return the stored summary."""
+    return _refreshed(spark, data_dir, root)[0]
+
+
+def expire_account_names(spark: SparkSession, data_dir: str, root: str | None = None, days: int = 180) -> DataFrame:
+    """Remove people's account names from the layers that ``refresh_layers`` stores; return the stored summary.
+
+    Names expire in files delivered more than ``days`` days of 24 hours before
+    the newest file with rows. Usage figures stay, and later refreshes don't
+    bring the names back.
+    """
+    tables = DeliveredTables.load(spark, data_dir)
+    newest = loaded_rows(tables).agg(F.unix_micros(F.max("delivered_at").cast("timestamp"))).first()[0]
+    before = None if newest is None else newest - days * 24 * 3600 * 1_000_000
+    versions = {storage.ALL_BATCHES: input_version(spark, data_dir)}
+    return retention.expire_account_names(spark, tables_source(tables), root or workspace(spark, data_dir, "layers"), before, versions)
 
 
 def refresh_from_folders(spark: SparkSession, base: str, batches: list[str], root: str) -> DataFrame:
@@ -384,6 +398,10 @@ def lab_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.lab_speed_comparison(_gold(spark, data_dir))
 
 
+def recommend_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.recommend_reports(_gold(spark, data_dir))
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store loaded rows as a clean table and a quarantine, each row in one of them; return the quarantine."""
     tables = DeliveredTables.load(spark, data_dir)
