@@ -36,12 +36,21 @@ DECLARATIONS = tuple(
 FULL_TEXTS = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
+    Notice("isc", "copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice", "for any purpose with or without fee is hereby granted"),
+    Notice("gpl", "is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
+    Notice("lgpl", "is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license", "gnu lesser general public license"),
+    Notice("agpl", "is free software you can redistribute it and or modify it under the terms of the gnu affero general public license", "gnu affero general public license"),
     Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    Notice("cc-by-4", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    Notice("epl", "the accompanying materials are made available under the terms of the eclipse public license", "eclipse public license"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain"),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to", "waived all copyright and related or neighboring rights"),
+    Notice("cc-by-4", "work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    Notice("cc-by-sa-4", "work is licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike 4 0"),
 )
-#: Smallest share of a full text's words that must agree, position by position.
+#: Smallest share of a full text's words that must stand where the notice has them.
 MIN_AGREEMENT = 0.8
+#: Words that may be inserted or missing between the key phrase and another word of the notice.
+SLACK = 2
 
 
 def inverse_document_frequency(docs: DataFrame, text: str, vocabulary: list[str]) -> dict[str, float]:
@@ -60,12 +69,16 @@ def _places(w: Column, spots: Column, notice: Notice, idf: dict[str, float]) ->
     lead, second = _anchors(notice, idf)
 
     def verified(start: Column) -> Column:
-        agree = F.zip_with(F.slice(w, start + 1, len(own)), F.array(*[F.lit(x) for x in own]), lambda a, b: a.eqNullSafe(b))
+        def near(word: Column, i: Column) -> Column:
+            first = start + i + 1 - SLACK
+            return F.array_contains(F.slice(w, F.greatest(first, F.lit(1)), F.greatest(F.least(first, F.lit(1)) + 2 * SLACK, F.lit(0))), word)
+
+        agree = F.transform(F.array(*[F.lit(x) for x in own]), near)
         share = F.size(F.filter(agree, lambda x: x)) / F.lit(len(own))
         whole_phrase = F.slice(w, start + at + 1, len(phrase)) == F.array(*[F.lit(x) for x in phrase])
         return F.when((F.get(w, start + second) == own[second]) & whole_phrase, share)
 
-    starts = F.transform(F.filter(spots, lambda i: (F.get(w, i) == own[lead]) & (i >= lead)), lambda i: i - lead)
+    starts = F.transform(F.filter(spots, lambda i: (F.get(w, i) == own[lead]) & (i >= lead - at)), lambda i: i - lead)
     found = F.transform(starts, lambda s: F.struct((s + at).alias("start"), verified(s).alias("share")))
     return F.filter(found, lambda x: x["share"] >= MIN_AGREEMENT)
 
