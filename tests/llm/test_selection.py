@@ -101,6 +101,18 @@ def test_nearest_vectors_match_plain_python(spark, monkeypatch):
     assert vector_search.search_top_k(few.where("false"), F.lit(True)).count() == 0
 
 
+def test_search_keeps_no_rows_for_each_block_and_query(spark, monkeypatch):
+    rng = random.Random(6)
+    vectors = [(i, [rng.gauss(0, 0.2) for _ in range(4)]) for i in range(600)]
+    tables, store = [], vector_search.stored
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    monkeypatch.setattr(vector_search, "QUERY_SPAN", 25)
+    monkeypatch.setattr(vector_search, "stored", lambda *args, **options: tables.append(store(*args, **options)) or tables[-1])
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    same(vector_search.search_top_k(df, F.col("vec_id") % 10 == 0, 3), list(brute.nearest(vectors, lambda i: i % 10 == 0, 3)))
+    assert max(table.count() for table in tables) == 60 * 3
+
+
 def test_row_numbers_are_consecutive_and_ordered(spark):
     df = spark.range(5000).select((F.hash("id") % 50).alias("key"), "id").repartition(13)
     found = positions.number_rows(df, F.desc("key"), F.asc("id")).orderBy("position").collect()

@@ -6,6 +6,11 @@ values. A query is a sparse row of terms; each term adds its weight times the
 dimension's postings to an array of scores, one score for each vector of the
 block. Every block's best vectors are selected from that array, and the best of
 all blocks are merged. Every vector is scored for every query.
+
+Queries are broadcast, a bounded number at a time, to the stored blocks. So
+neither vectors nor queries are shuffled to meet, and each task hands on only
+its best vectors of all its blocks: disk and memory don't grow with the number
+of queries times vectors, though computing time does.
 """
 
 from __future__ import annotations
@@ -19,10 +24,10 @@ from pyspark.sql import functions as F
 
 from ..sources.remote import ship_package_with_tasks
 from .positions import number_rows
-from .store import stored
+from .store import scratch_path, stored
 
-#: Vectors in a block, and positions whose queries are scored together.
-BLOCK, QUERY_SPAN = 4096, 16384
+#: Vectors in a block, and queries that are broadcast together.
+BLOCK, QUERY_SPAN = 4096, 4096
 #: Queries whose scores are held at a time.
 SCORED_TOGETHER = 64
 
@@ -64,7 +69,7 @@ def _scores(queries: list[np.ndarray], postings: list[tuple[np.ndarray, np.ndarr
     scores = np.zeros((n_vectors, len(queries)), dtype=weights.dtype)
     for (places, values), weight in zip(postings, weights):
         if weight.any():
-            scores[places] += values.astype(weights.dtype)[:, None] * weight
+            scores[places if len(places) < n_vectors else slice(None)] += values.astype(weights.dtype)[:, None] * weight
     return scores
 
 
@@ -79,24 +84,35 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All rows hold the same queries, each with another block; gives every query's best of these blocks."""
+        terms, best = [], []
         for batch in batches:
             for block, ids, sizes, places, values, queries in zip(*batch.columns):
+                if not terms:
+                    query_ids, asked_by = (queries.values.field(name).to_numpy() for name in ("vec_id", "row"))
+                    terms = [row.values.to_numpy() for row in queries.values.field("components")]
+                    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(terms)
                 ids = ids.values.to_numpy()
                 ends = np.cumsum(sizes.values.to_numpy())[:-1]
                 postings = list(zip(np.split(places.values.to_numpy(), ends), np.split(values.values.to_numpy(), ends)))
-                fields = [queries.values.field(name) for name in ("vec_id", "position", "components")]
-                query_ids, asked_by = fields[0].to_numpy(), fields[1].to_numpy()
                 own = asked_by - block.as_py() * BLOCK
-                terms = [row.values.to_numpy() for row in fields[2]]
-                found = []
                 for first in range(0, len(terms), SCORED_TOGETHER):
                     some = terms[first:first + SCORED_TOGETHER]
-                    for number, scores in enumerate(_scores(some, postings, len(ids)).T, first):
-                        others = np.flatnonzero(np.arange(len(ids)) != own[number])
-                        best = others[_best(scores[others], ids[others], k)]
-                        asker = (np.full(len(best), x[number]) for x in (asked_by, query_ids))
-                        found.append((*asker, ids[best], scores[best].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query", "query_id", "vec_id", "score"])
+                    for number, scores in enumerate(np.ascontiguousarray(_scores(some, postings, len(ids)).T), first):
+                        others = ids
+                        if 0 <= own[number] < len(ids):
+                            scores, others = np.delete(scores, own[number]), np.delete(ids, own[number])
+                        known_ids, known = best[number]
+                        if len(known) == k and (not len(scores) or scores.max() < known.min()):
+                            continue
+                        found = _best(scores, others, k)
+                        both_ids, both = np.concatenate([known_ids, others[found]]), np.concatenate([known, scores[found].astype(np.int64)])
+                        kept = _best(both, both_ids, k)
+                        best[number] = both_ids[kept], both[kept]
+        if terms:
+            lengths = [len(ids) for ids, _ in best]
+            columns = [np.repeat(asked_by, lengths), np.repeat(query_ids, lengths), *(np.concatenate(c) for c in zip(*best))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query", "query_id", "vec_id", "score"])
 
     return search
 
@@ -120,12 +136,15 @@ def search_top_k(
     numbered = number_rows(usable.where("vec_id is not null and components is not null"))
     in_blocks = numbered.select("vec_id", "position", "components", F.floor(F.col("position") / BLOCK).alias("block"))
     postings = stored(in_blocks.groupBy("block").applyInArrow(_invert, _POSTINGS), "postings")
-    last = postings.agg(F.max("block")).first()[0]
-    asked = numbered.where("asks").groupBy(F.floor(F.col("position") / QUERY_SPAN).alias("span"))
-    asked = asked.agg(F.collect_list(F.struct("vec_id", "position", "components")).alias("queries"))
-    everywhere = asked.select("queries", F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, last or 0)))).alias("block"))
-    met = postings.join(everywhere, "block").select("block", "ids", "sizes", "places", "values", "queries")
-    # A row holds a block and its queries, so Python gets few at a time.
-    best = stored(met.mapInArrow(_search(k), _FOUND), "best-of-blocks", arrow_rows=1)
+    asked = number_rows(numbered.where("asks").select("vec_id", F.col("position").alias("row"), "components"))
+    last = asked.agg(F.max("position")).first()[0]
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    path = scratch_path(vectors.sparkSession, "nearest")
+    for first in range(0, (last or 0) + 1, QUERY_SPAN):
+        some = asked.where(F.col("position").between(first, first + QUERY_SPAN - 1))
+        queries = some.agg(F.collect_list(F.struct("vec_id", "row", "components")).alias("queries"))
+        met = postings.crossJoin(F.broadcast(queries)).select("block", "ids", "sizes", "places", "values", "queries")
+        ranked = met.mapInArrow(_search(k), _FOUND).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        # A row holds a block and its queries, so Python gets few at a time.
+        nearest = stored(ranked.select("query_id", "rank", "vec_id", "score"), "nearest", arrow_rows=1, path=path)
+    return nearest
