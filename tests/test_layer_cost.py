@@ -1,9 +1,14 @@
 """The layers stay cheap for each row: the JVM never optimises a generated method of more than 8,000 bytes."""
 
+import datetime
+import os
+
+from usagelens import layers
 from usagelens.functions.numbers import rounded_mean
 from usagelens.operators.gold import summarize
 from usagelens.operators.silver import clean
-from usagelens.schema import BRONZE_SCHEMA, SILVER_SCHEMA
+from usagelens.schema import BRONZE_SCHEMA, EXTRACT_COLUMNS, SILVER_SCHEMA
+from usagelens.workspace import workspace
 
 
 def largest_method(spark, df):
@@ -37,3 +42,22 @@ def test_means_round_half_away_from_zero_for_small_and_huge_totals(spark):
     df = spark.createDataFrame([(name, v) for name, (group, _) in values.items() for v in group], "name string, v double")
     got = {r["name"]: r["m"] for r in df.groupBy("name").agg(rounded_mean("v", 2).alias("m")).collect()}
     assert got == {name: mean for name, (_, mean) in values.items()}
+
+
+def test_a_summary_does_not_store_the_clean_layer(spark, scratch):
+    now, header = datetime.datetime(2025, 7, 1), ",".join(EXTRACT_COLUMNS)
+    tables = {
+        "extract_files": ([(1, "June", "Stats-L.csv", header, b"Enti", now)], "file_id long, batch string, file_name string, header string, magic binary, delivered_at timestamp"),
+        "batches": ([("June", True, now)], "batch string, enabled boolean, added_at timestamp"),
+        "usage_extract": (
+            [(1, None, "L", "Jun-25", "/R", "R", "solo", *["2"] * 10, None)] * 3,
+            "file_id long, sheet string, " + ", ".join(f"{c} string" for c in [*EXTRACT_COLUMNS, "Notes"]),
+        ),
+    }
+    for name, (values, schema) in tables.items():
+        spark.createDataFrame(values, schema).write.parquet(f"{scratch}/{name}.parquet")
+    summary = layers.stored_gold(spark, scratch).select("Month", "Total_Executions").collect()
+    assert [tuple(r) for r in summary] == [("2025-06", 6)]
+    assert os.listdir(os.path.dirname(workspace(spark, scratch, "any"))) == ["layer-gold"]
+    stored = layers.stored_silver(spark, scratch, ["file_id"])
+    assert layers.silver_once(spark, scratch, ["file_id"]).inputFiles() == stored.inputFiles()
