@@ -3,7 +3,7 @@
 import datetime
 import os
 
-from usagelens import layers
+from usagelens import jobs, layers
 from usagelens.functions.numbers import rounded_mean
 from usagelens.operators.gold import summarize
 from usagelens.operators.silver import clean
@@ -44,7 +44,8 @@ def test_means_round_half_away_from_zero_for_small_and_huge_totals(spark):
     assert got == {name: mean for name, (_, mean) in values.items()}
 
 
-def test_a_summary_does_not_store_the_clean_layer(spark, scratch):
+def write_tables(spark, folder):
+    """Delivered tables with one file of three equal rows."""
     now, header = datetime.datetime(2025, 7, 1), ",".join(EXTRACT_COLUMNS)
     tables = {
         "extract_files": ([(1, "June", "Stats-L.csv", header, b"Enti", now)], "file_id long, batch string, file_name string, header string, magic binary, delivered_at timestamp"),
@@ -55,9 +56,23 @@ def test_a_summary_does_not_store_the_clean_layer(spark, scratch):
         ),
     }
     for name, (values, schema) in tables.items():
-        spark.createDataFrame(values, schema).write.parquet(f"{scratch}/{name}.parquet")
+        spark.createDataFrame(values, schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_summary_does_not_store_the_clean_layer(spark, scratch):
+    write_tables(spark, scratch)
     summary = layers.stored_gold(spark, scratch).select("Month", "Total_Executions").collect()
     assert [tuple(r) for r in summary] == [("2025-06", 6)]
     assert os.listdir(os.path.dirname(workspace(spark, scratch, "any"))) == ["layer-gold"]
     stored = layers.stored_silver(spark, scratch, ["file_id"])
     assert layers.silver_once(spark, scratch, ["file_id"]).inputFiles() == stored.inputFiles()
+
+
+def test_the_first_report_reads_only_what_it_needs(spark, scratch):
+    write_tables(spark, scratch)
+    first, second = (jobs.monthly_trend_by_lab(spark, scratch) for _ in range(2))
+    assert not any("layer-gold" in path for path in first.inputFiles())
+    scans = first._jdf.queryExecution().executedPlan().toString()
+    assert "UserExecCount" in scans and "Avg_TotalDuration_Sec" not in scans
+    assert all("layer-gold" in path for path in second.inputFiles())
+    assert first.collect() == second.collect() == [("L", "2025-06", 6, 1, None, None)]
